@@ -3,6 +3,7 @@ connection with the tables registered as views."""
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
@@ -64,11 +65,14 @@ def normalise(df: pd.DataFrame, cols=None) -> pd.DataFrame:
     """Comparable form: chosen columns, UTC-naive times, rows sorted as strings."""
     out = df[cols].copy() if cols else df.copy()
     for c in out.columns:
-        if pd.api.types.is_datetime64_any_dtype(out[c]):
-            s = out[c]
+        s = out[c]
+        first = s.dropna().iloc[0] if s.notna().any() else None
+        if isinstance(first, datetime.date) and not pd.api.types.is_datetime64_any_dtype(s):
+            s = pd.to_datetime(s)
+        if pd.api.types.is_datetime64_any_dtype(s):
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
-            out[c] = s.astype("datetime64[us]")
+            out[c] = s.dt.strftime("%Y-%m-%d %H:%M:%S.%f")
     out = out.astype(object).where(out.notna(), None).astype(str)
     return out.sort_values(list(out.columns)).reset_index(drop=True)
 

@@ -31,23 +31,41 @@ def explode_words(df: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
         .select(*keep, (F.col("_p") + 1).alias("pos"), "word")
 
 
+def _in_interval(at: str):
+    def cond(facts: DataFrame, dim: DataFrame):
+        t = facts[at]
+        return (dim["valid_from"] <= t) & (dim["valid_to"].isNull() | (t < dim["valid_to"]))
+    return cond
+
+
 def match_keywords(posts: DataFrame, dictionary: DataFrame, text_col: str = "tweet",
-                   broadcast_ok: bool | None = None) -> DataFrame:
+                   broadcast_ok: bool | None = None, at: str | None = None) -> DataFrame:
     """Join each word occurrence of ``posts`` to ``dictionary(key, topic)``.
 
     ``posts`` must carry ``log_partition`` and ``log_offset`` (rows equal in
     those are copies). Output: the posts' columns plus ``pos``, ``keyword`` (the
     word) and ``topic``.
+
+    With ``at`` (a time column of ``posts``) the dictionary is a history with
+    ``valid_from``/``valid_to`` (see ``operators.changelog.winner_intervals``)
+    and each word sees the entry valid at that time.
     """
     if broadcast_ok is None:
         broadcast_ok = fits_broadcast(dictionary)
-    dic = dictionary.select(F.col("key").alias("_key"), F.col("topic"))
+    extra = _in_interval(at) if at else None
+    keep = ["valid_from", "valid_to"] if at else []
+    dic = dictionary.select(F.col("key").alias("_key"), F.col("topic"), *keep)
     cols = posts.columns
     if broadcast_ok:
         w = explode_words(posts, text_col, cols).withColumnRenamed("word", "keyword")
-        return join_dimension(w, dic, "keyword", "_key", broadcast_ok=True).drop("_key")
-    thin = explode_words(posts, text_col, POSITION).withColumnRenamed("word", "keyword")
-    hits = thin.join(dic, thin["keyword"] == dic["_key"]).drop("_key")
+        out = join_dimension(w, dic, "keyword", "_key", broadcast_ok=True, extra=extra)
+        return out.drop("_key", *keep)
+    carry = POSITION + ([at] if at else [])
+    thin = explode_words(posts, text_col, carry).withColumnRenamed("word", "keyword")
+    cond = thin["keyword"] == dic["_key"]
+    if extra is not None:
+        cond = cond & extra(thin, dic)
+    hits = thin.join(dic, cond).drop("_key", *keep, *([at] if at else []))
     hits = hits.dropDuplicates(POSITION + ["pos"])
     return posts.join(hits, POSITION)
 

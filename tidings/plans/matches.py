@@ -54,9 +54,10 @@ def live_keywords(keyword_log: DataFrame, lower_keys: bool = False) -> DataFrame
     return cl.latest_by_key(log).withColumnRenamed("value", "topic")
 
 
-def post_rows(valid: DataFrame) -> DataFrame:
+def post_rows(valid: DataFrame, extra: list[str] | tuple = ()) -> DataFrame:
     return valid.select(F.col("id").alias("post_id"), F.col("user.screen_name").alias("user"),
-                        F.col("text").alias("tweet"), "timestamp", "log_partition", "log_offset")
+                        F.col("text").alias("tweet"), "timestamp", "log_partition", "log_offset",
+                        *extra)
 
 
 def join_customers(valid: DataFrame, customers: DataFrame) -> DataFrame:
