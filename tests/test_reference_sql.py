@@ -3,7 +3,8 @@
 import pytest
 from conftest import assert_same_rows
 
-from tidings.plans import matches, posts, replay, reports, tables
+from tidings.plans import backfill, matches, posts, replay, reports, snapshots, tables, uploads, wire
+from tidings.streaming import live, matching as stream_matching, tables as stream_tables
 
 CASES = [
     (matches.match_posts_batch, matches.MATCH_POSTS_BATCH_SQL),
@@ -40,6 +41,18 @@ CASES = [
     (replay.join_customers_as_of, replay.JOIN_CUSTOMERS_AS_OF_SQL),
     (replay.match_posts_as_of, replay.MATCH_POSTS_AS_OF_SQL),
     (replay.replay_matches_at_instant, replay.REPLAY_MATCHES_AT_INSTANT_SQL),
+    (wire.feed_rule_hits, wire.FEED_RULE_HITS_SQL),
+    (uploads.upload_line_rejects, uploads.UPLOAD_LINE_REJECTS_SQL),
+    (snapshots.merge_customer_snapshot, snapshots.MERGE_CUSTOMER_SNAPSHOT_SQL),
+    (snapshots.merge_keyword_snapshot, snapshots.MERGE_KEYWORD_SNAPSHOT_SQL),
+    (backfill.backfill_matches_by_day, backfill.BACKFILL_MATCHES_BY_DAY_SQL),
+    (backfill.match_posts_incremental, backfill.MATCH_POSTS_INCREMENTAL_SQL),
+    (stream_matching.match_posts_stream, stream_matching.MATCH_POSTS_STREAM_SQL),
+    (stream_matching.topic_counts_hourly_stream, stream_matching.TOPIC_COUNTS_HOURLY_STREAM_SQL),
+    (stream_matching.alerts_per_post_topic_stream, stream_matching.ALERTS_PER_POST_TOPIC_STREAM_SQL),
+    (stream_tables.customer_snapshot_stream, stream_tables.CUSTOMER_SNAPSHOT_STREAM_SQL),
+    (live.join_customers_live, live.JOIN_CUSTOMERS_LIVE_SQL),
+    (live.match_posts_live, live.MATCH_POSTS_LIVE_SQL),
 ]
 
 

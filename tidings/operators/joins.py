@@ -73,7 +73,9 @@ def join_dimension(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str
             cond = cond & extra(facts, d)
         out = facts.join(d, cond, how)
         return out.drop(d[dim_key]) if fact_key == dim_key else out
-    hot = hot_keys(facts, F.col(fact_key), share)
+    # A stream cannot be counted ahead of time; its micro-batches are joined
+    # with AQE off, so jobs that need salting run per batch (foreachBatch).
+    hot = [] if facts.isStreaming else hot_keys(facts, F.col(fact_key), share)
     if not hot:
         cond = facts[fact_key] == dim[dim_key]
         if extra is not None:

@@ -56,9 +56,11 @@ def match_keywords(posts: DataFrame, dictionary: DataFrame, text_col: str = "twe
     keep = ["valid_from", "valid_to"] if at else []
     dic = dictionary.select(F.col("key").alias("_key"), F.col("topic"), *keep)
     cols = posts.columns
-    if broadcast_ok:
+    if broadcast_ok or posts.isStreaming:
+        # A stream keeps the text with each word: the thin form's per-position
+        # reduction would become unbounded streaming state.
         w = explode_words(posts, text_col, cols).withColumnRenamed("word", "keyword")
-        out = join_dimension(w, dic, "keyword", "_key", broadcast_ok=True, extra=extra)
+        out = join_dimension(w, dic, "keyword", "_key", broadcast_ok=broadcast_ok, extra=extra)
         return out.drop("_key", *keep)
     carry = POSITION + ([at] if at else [])
     thin = explode_words(posts, text_col, carry).withColumnRenamed("word", "keyword")

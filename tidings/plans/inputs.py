@@ -5,26 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidings import schemas
-from tidings.sources.tables import read_changelog, read_posts, read_source, table_path
+from tidings.sources.tables import read_changelog, read_posts, read_source, table_path as _table_path
+
+
+def table_path(data_dir: str, name: str, streaming: bool = False) -> str:
+    """Path of table ``name``; for a stream, a one-entry glob so that a table
+    stored as a single file can be watched like a folder."""
+    if streaming:
+        return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
+    return _table_path(data_dir, name)
 
 
 def posts(spark: SparkSession, data_dir: str, streaming: bool = False,
           options: dict | None = None) -> DataFrame:
-    return read_posts(spark, table_path(data_dir, "posts"), streaming, options=options)
+    return read_posts(spark, table_path(data_dir, "posts", streaming), streaming, options=options)
 
 
 def customer_log(spark: SparkSession, data_dir: str, streaming: bool = False,
                  options: dict | None = None) -> DataFrame:
-    return read_changelog(spark, table_path(data_dir, "customer_log"), streaming, options=options)
+    return read_changelog(spark, table_path(data_dir, "customer_log", streaming), streaming, options=options)
 
 
 def keyword_log(spark: SparkSession, data_dir: str, streaming: bool = False,
                 options: dict | None = None) -> DataFrame:
-    return read_changelog(spark, table_path(data_dir, "keyword_log"), streaming, options=options)
+    return read_changelog(spark, table_path(data_dir, "keyword_log", streaming), streaming, options=options)
 
 
 def post_wire(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
-    return read_source(spark, table_path(data_dir, "post_wire"), schemas.WIRE, streaming)
+    return read_source(spark, table_path(data_dir, "post_wire", streaming), schemas.WIRE, streaming)
 
 
 def upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
