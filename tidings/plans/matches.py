@@ -170,3 +170,32 @@ ALERTS_PER_POST_TOPIC_SQL = (
     f"SELECT post_id, any_value(\"user\") AS \"user\", any_value(customer) AS customer, "
     f"any_value(tweet) AS tweet, topic, any_value(\"timestamp\") AS \"timestamp\" "
     f"FROM {R.MATCHES} GROUP BY post_id, topic")
+
+
+TAP_REPORT_SCHEMA = "tap string, records bigint"
+
+
+def tap_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch job with a tap that counts the match records passing through.
+
+    The matches are written unchanged; the tap's count is stored beside them as
+    a one-row report (``taps``), filled by the same write, with no second pass
+    over the data.
+    """
+    from tidings.sources.sinks import tap
+
+    out = new_work_dir(spark, "tapped-matches")
+    tapped, observation = tap(matches_of(spark, data_dir), "matches")
+    write_table(tapped, f"{out}/matches", mode="overwrite")
+    records = observation.get.get("records", 0)
+    write_table(spark.createDataFrame([("matches", int(records))], TAP_REPORT_SCHEMA),
+                f"{out}/taps", mode="append")
+    return spark.read.schema(schemas.MATCH).parquet(f"{out}/matches")
+
+
+def tap_report(spark: SparkSession, job_dir: str) -> DataFrame:
+    """The tap counts written by ``tap_matches`` under ``job_dir``."""
+    return spark.read.schema(TAP_REPORT_SCHEMA).parquet(f"{job_dir}/taps")
+
+
+TAP_MATCHES_SQL = MATCH_POSTS_BATCH_SQL
