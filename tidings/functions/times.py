@@ -5,20 +5,23 @@ fraction digits and an offset ``Z``, ``+hh``, ``+hhmm`` or ``+hh:mm`` (or ``-``)
 nothing may come before or after it, not even a newline. Digits past the
 millisecond are cut, not rounded. The date and time must exist.
 
-Everything is a built-in expression: a regular expression checks the shape,
-the text is rewritten to one canonical form, and a strict datetime pattern
-parses it (``try_to_timestamp`` gives null for hour 25 or 30 February). The
-result does not depend on the session time zone.
+Everything is a built-in expression: a regular expression checks the exact
+shape, then one strict datetime pattern with a variable-width fraction and
+optional offset forms parses the text (``try_to_timestamp`` gives null for hour
+25 or 30 February), and the instant is cut to the millisecond. The result does
+not depend on the session time zone.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shape of a valid creation time after upper-casing; \z forbids a trailing newline.
-VALID_TIME_SHAPE = (r"^(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)\.(\d{1,9})"
-                    r"(Z|([+-]\d\d)(?::?(\d\d))?)\z")
+VALID_TIME_SHAPE = (r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{1,9}"
+                    r"(?:Z|[+-]\d\d(?::?\d\d)?)\z")
 
-_CANONICAL_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
+# Strict pattern for the upper-cased text: 1 to 9 fraction digits, and an offset
+# written as Z, +hh:mm, +hhmm or +hh.
+_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSSSS[XXX][XX][X]"
 
 
 def _col(c) -> Column:
@@ -33,14 +36,5 @@ def is_valid_event_time(text) -> Column:
 def event_time(text) -> Column:
     """The UTC instant of a creation-time text, in whole milliseconds; null if invalid."""
     s = F.upper(_col(text))
-    shape = VALID_TIME_SHAPE
-    ok = s.rlike(VALID_TIME_SHAPE)
-    local = F.regexp_extract(s, shape, 1)
-    millis = F.rpad(F.substring(F.regexp_extract(s, shape, 2), 1, 3), 3, "0")
-    zone = F.regexp_extract(s, shape, 3)
-    hours = F.regexp_extract(s, shape, 4)
-    minutes = F.regexp_extract(s, shape, 5)
-    offset = F.when(zone == "Z", F.lit("Z")).otherwise(
-        F.concat(hours, F.lit(":"), F.when(minutes == "", F.lit("00")).otherwise(minutes)))
-    canonical = F.concat(local, F.lit("."), millis, offset)
-    return F.when(ok, F.try_to_timestamp(canonical, F.lit(_CANONICAL_PATTERN)))
+    parsed = F.try_to_timestamp(s, F.lit(_PATTERN))
+    return F.when(s.rlike(VALID_TIME_SHAPE), F.date_trunc("MILLISECOND", parsed))

@@ -110,22 +110,37 @@ def run_match_job(posts: DataFrame, customers: DataFrame, keywords: DataFrame,
         write_table(rejects, f"{out_dir}/rejects", mode="overwrite")
 
 
+def store_live_tables(spark: SparkSession, customer_log: DataFrame, keyword_log: DataFrame,
+                      out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Reduce both changelogs once and store the live tables under ``out_dir``.
+
+    The stored tables cut the lineage: the main plan reads them instead of
+    re-running the reductions, their row counts (for the broadcast check) come
+    from file metadata, and a retried stage never reaches back to the logs.
+    """
+    write_table(live_customers(customer_log).select("key", "value"), f"{out_dir}/tables/customers",
+                mode="overwrite")
+    write_table(live_keywords(keyword_log).select("key", "topic"), f"{out_dir}/tables/keywords",
+                mode="overwrite")
+    return (spark.read.schema("key string, value string").parquet(f"{out_dir}/tables/customers"),
+            spark.read.schema("key string, topic string").parquet(f"{out_dir}/tables/keywords"))
+
+
+def run_batch_job(spark: SparkSession, data_dir: str, out: str, on_invalid: str) -> DataFrame:
+    customers, keywords = store_live_tables(spark, inputs.customer_log(spark, data_dir),
+                                            inputs.keyword_log(spark, data_dir), out)
+    run_match_job(inputs.posts(spark, data_dir), customers, keywords, out, on_invalid=on_invalid)
+    return spark.read.schema(schemas.MATCH).parquet(f"{out}/matches")
+
+
 def match_posts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole batch job into a fresh folder and return the written matches."""
-    out = new_work_dir(spark, "matches")
-    run_match_job(inputs.posts(spark, data_dir),
-                  live_customers(inputs.customer_log(spark, data_dir)),
-                  live_keywords(inputs.keyword_log(spark, data_dir)), out)
-    return spark.read.schema(schemas.MATCH).parquet(f"{out}/matches")
+    return run_batch_job(spark, data_dir, new_work_dir(spark, "matches"), "quarantine")
 
 
 def match_posts_fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict mode: any invalid post stops the job before anything is written."""
-    out = new_work_dir(spark, "matches-strict")
-    run_match_job(inputs.posts(spark, data_dir),
-                  live_customers(inputs.customer_log(spark, data_dir)),
-                  live_keywords(inputs.keyword_log(spark, data_dir)), out, on_invalid="fail")
-    return spark.read.schema(schemas.MATCH).parquet(f"{out}/matches")
+    return run_batch_job(spark, data_dir, new_work_dir(spark, "matches-strict"), "fail")
 
 
 def match_case_insensitive_keys(spark: SparkSession, data_dir: str) -> DataFrame:
