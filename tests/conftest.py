@@ -1,34 +1,16 @@
-"""Shared fixtures: one local Spark session, the test-data folder and a DuckDB
-connection with the tables registered as views."""
+"""Fixtures: one local Spark session, the test-data folders and DuckDB views."""
 
-from __future__ import annotations
-
-import datetime
 import os
-import tempfile
 
-import duckdb
-import pandas as pd
 import pytest
+from helpers import assert_same_rows, data_root, duck_for, make_session, normalise
 
-from tidings.session import build_session
-
-TABLES = ["posts", "post_wire", "customer_log", "keyword_log", "upload_lines", "feed_rules"]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+__all__ = ["assert_same_rows", "duck_for", "normalise"]
 
 
 @pytest.fixture(scope="session")
 def spark():
-    extra = {}
-    s = build_session("local[4]", "tidings-tests", shuffle_partitions=8, extra=extra)
-    s.sparkContext.setLogLevel("ERROR")
-    if not s.sparkContext.getCheckpointDir() and not s.sparkContext.getConf().get(
-            "spark.checkpoint.dir", None):
-        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    yield s
+    yield make_session()
 
 
 @pytest.fixture(scope="session")
@@ -46,40 +28,6 @@ def odd_dir():
     return os.path.join(data_root(), "odd")
 
 
-def duck_for(folder: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{path}'")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck(sf_dir):
     return duck_for(sf_dir)
-
-
-def normalise(df: pd.DataFrame, cols=None) -> pd.DataFrame:
-    """Comparable form: chosen columns, UTC-naive times, rows sorted as strings."""
-    out = df[cols].copy() if cols else df.copy()
-    for c in out.columns:
-        s = out[c]
-        first = s.dropna().iloc[0] if s.notna().any() else None
-        if isinstance(first, datetime.date) and not pd.api.types.is_datetime64_any_dtype(s):
-            s = pd.to_datetime(s)
-        if pd.api.types.is_datetime64_any_dtype(s):
-            if getattr(s.dt, "tz", None) is not None:
-                s = s.dt.tz_convert("UTC").dt.tz_localize(None)
-            out[c] = s.dt.strftime("%Y-%m-%d %H:%M:%S.%f")
-    out = out.astype(object).where(out.notna(), None).astype(str)
-    return out.sort_values(list(out.columns)).reset_index(drop=True)
-
-
-def assert_same_rows(spark_df, expected: pd.DataFrame):
-    got = spark_df.toPandas()
-    cols = list(got.columns)
-    a, b = normalise(got, cols), normalise(expected, cols)
-    assert len(a) == len(b), f"{len(a)} rows, expected {len(b)}"
-    pd.testing.assert_frame_equal(a, b)

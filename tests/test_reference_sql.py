@@ -1,7 +1,7 @@
 """Each job equals its reference SQL (DuckDB) on the sf0.01 tables."""
 
 import pytest
-from conftest import assert_same_rows
+from helpers import assert_same_rows
 
 from tidings.plans import backfill, matches, posts, replay, reports, snapshots, tables, uploads, wire
 from tidings.streaming import live, matching as stream_matching, tables as stream_tables

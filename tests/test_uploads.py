@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from conftest import assert_same_rows
+from helpers import assert_same_rows
 from pyspark.sql import functions as F
 
 from tidings import schemas
