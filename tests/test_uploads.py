@@ -58,3 +58,12 @@ def test_dense_path_rank_over_many_partitions(spark):
     paths = spark.createDataFrame([(f"p{i:04d}",) for i in range(500)] * 2, "path string").repartition(7)
     ranks = sorted((r.path, r.path_rank) for r in dense_path_rank(paths).collect())
     assert ranks == [(f"p{i:04d}", i) for i in range(500)]
+
+
+def test_space_separated_files(spark):
+    # Made-up customer lines separated by a space.
+    df = spark.createDataFrame([("u/c.txt", 1, "ada Acme Corp"), ("u/c.txt", 2, "bo")],
+                               schemas.UPLOAD_LINES)
+    recs, rejects = parse_upload_lines(df, sep=" ")
+    assert [(r.key, r.value) for r in recs.collect()] == [("ada", "Acme Corp")]
+    assert [r.line_no for r in rejects.collect()] == [2]

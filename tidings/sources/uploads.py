@@ -63,23 +63,27 @@ def dense_path_rank(paths: DataFrame, col: str = "path") -> DataFrame:
 
 
 def parse_upload_lines(lines: DataFrame, seq_base: int = 0,
-                       load_time: Column | None = None) -> tuple[DataFrame, DataFrame]:
+                       load_time: Column | None = None,
+                       sep: str = "\t") -> tuple[DataFrame, DataFrame]:
     """Turn upload lines into changelog records and quarantined lines.
 
     Returns ``(records, rejects)``: records ``(path, line_no, key, value, seq,
-    ts)``, rejects ``(path, line_no, line, reason)``.
+    ts)``, rejects ``(path, line_no, line, reason)``. ``sep`` is the one-character
+    key/value separator (a TAB unless the files were written with another).
     """
+    if len(sep) != 1:
+        raise ValueError("sep must be one character")
     ts = load_time if load_time is not None else F.current_timestamp()
     cleaned = lines.withColumn("_clean", clean_line(F.col("line")))
-    has_sep = F.instr(F.col("_clean"), "\t") > 0
+    has_sep = F.instr(F.col("_clean"), sep) > 0
     rejects = cleaned.where(~has_sep).select(
         "path", "line_no", "line", F.lit("no_separator").alias("reason"))
-    good = cleaned.where(has_sep)
+    good = cleaned.where(has_sep).withColumn("_sep", F.lit(sep))
     ranks = dense_path_rank(good)
     records = good.join(ranks, "path").select(
         "path", "line_no",
-        F.substring_index(F.col("_clean"), "\t", 1).alias("key"),
-        F.expr("substring(_clean, instr(_clean, '\t') + 1)").alias("value"),
+        F.substring_index(F.col("_clean"), sep, 1).alias("key"),
+        F.expr("substring(_clean, instr(_clean, _sep) + 1)").alias("value"),
         (F.lit(seq_base) + F.col("path_rank") * F.lit(LINE_SHIFT) + F.col("line_no"))
         .cast("long").alias("seq"),
         ts.alias("ts"))
@@ -87,7 +91,8 @@ def parse_upload_lines(lines: DataFrame, seq_base: int = 0,
 
 
 def load_key_values(lines: DataFrame, prefix: str, seq_base: int = 0,
-                    load_time: Column | None = None) -> tuple[DataFrame, DataFrame]:
+                    load_time: Column | None = None,
+                    sep: str = "\t") -> tuple[DataFrame, DataFrame]:
     """Records and rejects of the upload files whose path starts with ``prefix``."""
     chosen = lines.where(F.col("path").startswith(prefix))
-    return parse_upload_lines(chosen, seq_base, load_time)
+    return parse_upload_lines(chosen, seq_base, load_time, sep)

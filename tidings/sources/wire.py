@@ -86,3 +86,39 @@ def keyed_messages(matches: DataFrame) -> DataFrame:
         F.col("keyword").cast("binary").alias("key"),
         encode_json(F.col("user"), F.col("customer"), F.col("tweet"), F.col("topic"),
                     F.unix_millis(F.col("timestamp")).alias("timestamp")).alias("value"))
+
+
+# Payloads framed for a schema registry start with a magic byte and a 4-byte
+# schema id; the Avro body follows.
+REGISTRY_HEADER_BYTES = 5
+
+
+def avro_available(spark) -> bool:
+    """True when Spark's Avro functions (the spark-avro package) are on the classpath."""
+    try:
+        spark._jvm.java.lang.Class.forName("org.apache.spark.sql.avro.AvroDataToCatalyst")
+        return True
+    except Exception:
+        return False
+
+
+def decode_avro(value: Column, avro_schema: str, framed: bool = True) -> Column:
+    """Decode Avro payloads with Spark's ``from_avro`` (needs the spark-avro package).
+
+    ``framed`` payloads carry the registry header, which is dropped first; the
+    writer schema is the caller's (fetched from the registry by id, outside
+    the data path). Corrupt payloads give null (``mode=PERMISSIVE``).
+    """
+    from pyspark.sql.avro.functions import from_avro
+    body = F.substring(value, REGISTRY_HEADER_BYTES + 1, 1 << 30) if framed else value
+    return from_avro(body, avro_schema, {"mode": "PERMISSIVE"})
+
+
+def encode_avro(data: Column, avro_schema: str, schema_id: int | None = None) -> Column:
+    """Encode a struct with Spark's ``to_avro``, behind a registry header when an id is given."""
+    from pyspark.sql.avro.functions import to_avro
+    body = to_avro(data, avro_schema)
+    if schema_id is None:
+        return body
+    header = F.unhex(F.lit("00" + format(schema_id, "08x")))
+    return F.concat(header, body)
