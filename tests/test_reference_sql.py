@@ -11,6 +11,7 @@ CASES = [
     (matches.match_case_insensitive_keys, matches.MATCH_CASE_INSENSITIVE_KEYS_SQL),
     (matches.alerts_per_post_topic, matches.ALERTS_PER_POST_TOPIC_SQL),
     (matches.tap_matches, matches.TAP_MATCHES_SQL),
+    (matches.match_phrases, matches.MATCH_PHRASES_SQL),
     (tables.lowercase_topics, tables.LOWERCASE_TOPICS_SQL),
     (tables.latest_customers, tables.LATEST_CUSTOMERS_SQL),
     (tables.latest_keywords, tables.LATEST_KEYWORDS_SQL),

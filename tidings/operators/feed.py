@@ -7,8 +7,9 @@ The rules combine with OR. With no rules at all, everything is kept.
 
 Term matching is a join on words, not a loop over rules: each post's distinct
 words meet the rules' distinct words (broadcast when the rule set is small,
-else a shuffle with AQE skew splitting), and a (post, term) pair matches when
-the number of shared words equals the term's word count.
+else a salted shuffle), and a (post, term) pair matches when the number of
+shared distinct words equals the term's word count. Only the words that occur
+in some term survive the join, so the grouping afterwards is small.
 """
 
 from __future__ import annotations
@@ -31,14 +32,23 @@ def term_words(rules: DataFrame) -> DataFrame:
 
 
 def term_hits_by_position(posts: DataFrame, rules: DataFrame) -> DataFrame:
-    """``(log_partition, log_offset, rule_id)`` for every post position a term keeps."""
+    """``(log_partition, log_offset, rule_id, copies)`` for every post position a
+    term keeps; ``copies`` is the number of posts rows at that position.
+
+    Each row contributes its distinct words once, so after the join a
+    (position, term) group holds ``copies x shared words`` rows: the term
+    matches when its distinct shared words number its words, and the copies
+    follow from the row count, with no separate pass over the posts.
+    """
     pw = posts.where(F.col("text").isNotNull()).select(
-        *POSITION, F.explode(F.array_distinct(words(F.col("text")))).alias("word")).distinct()
+        *POSITION, F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
     tw = term_words(rules).select(F.col("rule_id"), F.col("word").alias("_tw"), "n_words")
     joined = join_dimension(pw, tw, "word", "_tw", salt_cols=POSITION + ["word"])
-    return (joined.groupBy(*POSITION, "rule_id").agg(
-        F.count(F.lit(1)).alias("_shared"), F.first("n_words").alias("n_words"))
-        .where(F.col("_shared") == F.col("n_words")).select(*POSITION, "rule_id"))
+    grouped = joined.groupBy(*POSITION, "rule_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.countDistinct("word").alias("_shared"),
+        F.first("n_words").alias("n_words"))
+    return grouped.where(F.col("_shared") == F.col("n_words")).select(
+        *POSITION, "rule_id", (F.col("_rows") / F.col("n_words")).cast("long").alias("copies"))
 
 
 def follow_ids(rules: DataFrame) -> DataFrame:
@@ -60,13 +70,11 @@ def filter_feed(posts: DataFrame, rules: DataFrame) -> DataFrame:
 
 def rule_hits(posts: DataFrame, rules: DataFrame) -> DataFrame:
     """Per rule, the number of posts rows (copies counted) it keeps on its own."""
-    copies = posts.groupBy(*POSITION).agg(F.count(F.lit(1)).alias("_copies"))
     per_author = posts.groupBy(F.col("user.id").alias("_uid")).agg(F.count(F.lit(1)).alias("_n"))
     follow = rules.where(F.col("kind") == "follow").select("rule_id", "user_id")
     follow_hits = follow.join(per_author, follow["user_id"] == per_author["_uid"], "left") \
         .groupBy("rule_id").agg(F.sum("_n").alias("hits"))
-    term = term_hits_by_position(posts, rules).join(copies, POSITION) \
-        .groupBy("rule_id").agg(F.sum("_copies").alias("hits"))
+    term = term_hits_by_position(posts, rules).groupBy("rule_id").agg(F.sum("copies").alias("hits"))
     hits = follow_hits.unionByName(term)
     return rules.select("rule_id", "kind").join(hits, "rule_id", "left").select(
         "rule_id", "kind", F.coalesce("hits", F.lit(0)).cast("long").alias("hits"))

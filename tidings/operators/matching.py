@@ -86,15 +86,18 @@ def match_phrase_keys(posts: DataFrame, dictionary: DataFrame, text_col: str = "
     One row per (start position, key) where the key's words equal the post's
     words from that position on; overlapping and nested keys all match.
     ``keyword`` is the key as stored. A key is looked up by its first word, so
-    only candidate positions are compared in full.
+    only candidate positions of multi-word keys split the text again to
+    compare the following words. (The generator takes the split expression
+    directly: exploding a projected array column would let the optimizer push
+    a non-empty test on it below the customer join, splitting every post.)
     """
     phrases = phrase_dictionary(dictionary).select(
         F.col("key").alias("keyword"), "topic", "key_words", F.col("first_word").alias("_first"))
     if broadcast_ok is None:
         broadcast_ok = fits_broadcast(phrases)
     cols = posts.columns
-    exploded = posts.withColumn("_words", words(F.col(text_col))) \
-        .select(*cols, "_words", F.posexplode("_words").alias("_p", "_word"))
+    exploded = posts.select(*cols, F.posexplode(words(F.col(text_col))).alias("_p", "_word"))
     joined = join_dimension(exploded, phrases, "_word", "_first", broadcast_ok=broadcast_ok)
-    hit = F.slice(F.col("_words"), F.col("_p") + 1, F.size("key_words")) == F.col("key_words")
+    n = F.size("key_words")
+    hit = (n == 1) | (F.slice(words(F.col(text_col)), F.col("_p") + 1, n) == F.col("key_words"))
     return joined.where(hit).select(*cols, (F.col("_p") + 1).alias("pos"), "keyword", "topic")

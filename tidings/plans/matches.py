@@ -214,3 +214,14 @@ def tap_report(spark: SparkSession, job_dir: str) -> DataFrame:
 
 
 TAP_MATCHES_SQL = MATCH_POSTS_BATCH_SQL
+
+
+# Phrase keys: a live key's own words (case kept) equal the post's words from a position on.
+_KEY_WORDS = f"regexp_extract_all(key, '{R.WORD_CLASS}')"
+MATCH_PHRASES_SQL = (
+    f"SELECT p.id AS post_id, k.key AS keyword, p.sn AS \"user\", p.company AS customer, p.text AS tweet, "
+    f"k.topic, p.t AS \"timestamp\" FROM "
+    f"(SELECT *, unnest(range(1, len(w) + 1)) AS pos FROM "
+    f"(SELECT *, {R.words_sql('text')} AS w FROM {R.CUSTOMER_POSTS})) p "
+    f"JOIN (SELECT key, topic, {_KEY_WORDS} AS kw FROM {R.LIVE_KEYWORDS} WHERE len({_KEY_WORDS}) > 0) k "
+    f"ON p.w[p.pos] = k.kw[1] AND p.w[p.pos:p.pos + len(k.kw) - 1] = k.kw")
