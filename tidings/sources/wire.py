@@ -63,6 +63,36 @@ def decode_post_records(wire: DataFrame) -> tuple[DataFrame, DataFrame]:
     return decoded, failures
 
 
+def land_post_records(wire: DataFrame, out_dir: str) -> None:
+    """Decode raw post messages once and store the result under ``out_dir``.
+
+    One pass writes a table partitioned by ``decoded`` (true/false): decoded
+    rows hold the post record, failed rows their reason. ``landed_posts`` and
+    ``landed_failures`` read the two halves back.
+    """
+    tagged = wire.withColumn("_reason", decode_reason(F.col("value")))
+    ok = F.col("_reason").isNull()
+    rows = tagged.select(
+        F.when(ok, F.from_json(F.col("value").cast("string"), schemas.POST)).alias("post"),
+        "partition", "offset", "timestamp", F.col("_reason").alias("reason"),
+        ok.alias("decoded"))
+    rows.write.mode("overwrite").partitionBy("decoded").parquet(out_dir)
+
+
+def landed_posts(spark, out_dir: str) -> DataFrame:
+    """Decoded posts of a landed table, in the post-log layout."""
+    t = spark.read.parquet(out_dir).where(F.col("decoded").cast("boolean"))
+    return t.select(*[F.col("post")[n].alias(n) for n in POST_FIELDS],
+                    F.col("partition").alias("log_partition"), F.col("offset").alias("log_offset"),
+                    F.col("timestamp").alias("log_time"))
+
+
+def landed_failures(spark, out_dir: str) -> DataFrame:
+    """Failed messages of a landed table: partition, offset, timestamp, reason."""
+    return spark.read.parquet(out_dir).where(~F.col("decoded").cast("boolean")).select(
+        "partition", "offset", "timestamp", "reason")
+
+
 def encode_json(*cols, keep_nulls: bool = True) -> Column:
     """UTF-8 JSON bytes of a struct of ``cols``; nulls written as JSON null."""
     opts = {"ignoreNullFields": "false"} if keep_nulls else {}
