@@ -5,22 +5,30 @@ keeps posts whose words (``tidings.functions.words``, lower-cased) include all
 of the term's words, in any order or case; a term with no words keeps nothing.
 The rules combine with OR. With no rules at all, everything is kept.
 
-Term matching is a join on words, not a loop over rules: each post's distinct
-words meet the rules' distinct words (broadcast when the rule set is small,
-else a salted shuffle), and a (post, term) pair matches when the number of
-shared distinct words equals the term's word count. Only the words that occur
-in some term survive the join, so the grouping afterwards is small.
+Follow rules are a left join flag on the author id (a size-checked broadcast,
+else salted). Term rules are evaluated in one of two ways:
+
+* up to ``INLINE_TERMS`` terms, their word lists become a literal array in the
+  plan and each post tests them map-side (``array_except``), so the filter
+  never shuffles posts;
+* beyond that, it is a join on words, not a loop over rules: each post's
+  distinct words meet the rules' distinct words, and a (post, term) pair
+  matches when the number of shared distinct words equals the term's word
+  count. Only the words that occur in some term survive the join, so the
+  grouping afterwards is small; kept positions are joined back.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.functions import words
 from tidings.operators.joins import fits_broadcast, join_dimension
 
 POSITION = ["log_partition", "log_offset"]
+# Largest number of term rules evaluated as a literal expression on each post.
+INLINE_TERMS = 256
 
 
 def term_words(rules: DataFrame) -> DataFrame:
@@ -56,16 +64,50 @@ def follow_ids(rules: DataFrame) -> DataFrame:
         .select(F.col("user_id").alias("_fid")).distinct()
 
 
+def inline_terms(rules: DataFrame, limit: int | None = None) -> list | None:
+    """``[(rule_id, [words])]`` of the term rules with words, or None when more
+    than ``limit`` (default ``INLINE_TERMS``)."""
+    limit = INLINE_TERMS if limit is None else limit
+    t = rules.where(F.col("kind") == "term").select(
+        "rule_id", F.array_distinct(words(F.col("term"))).alias("w")).where(F.size("w") > 0)
+    rows = t.limit(limit + 1).collect()
+    if len(rows) > limit:
+        return None
+    return [(r["rule_id"], list(r["w"])) for r in rows]
+
+
+def _terms_literal(terms: list) -> Column:
+    return F.array(*[F.struct(F.lit(rid).cast("long").alias("rule_id"),
+                              F.array(*[F.lit(w) for w in ws]).alias("w")) for rid, ws in terms])
+
+
+def matching_terms(text: Column, terms: list) -> Column:
+    """Ids of the inline term rules whose words all occur in ``text``."""
+    if not terms:
+        return F.array().cast("array<bigint>")
+    post_words = F.array_distinct(words(text))
+    hits = F.filter(_terms_literal(terms),
+                    lambda t: F.size(F.array_except(t["w"], post_words)) == 0)
+    return F.when(text.isNull(), F.array().cast("array<bigint>")).otherwise(
+        F.transform(hits, lambda t: t["rule_id"]))
+
+
 def filter_feed(posts: DataFrame, rules: DataFrame) -> DataFrame:
     """Posts rows kept by any rule (all rows when there are no rules); copies kept."""
     if rules.limit(1).count() == 0:
         return posts
-    followed = join_dimension(posts.select(F.col("user.id").alias("_uid"), *POSITION),
-                              follow_ids(rules), "_uid", "_fid",
-                              salt_cols=POSITION).select(*POSITION)
-    by_term = term_hits_by_position(posts, rules).select(*POSITION)
-    kept = followed.union(by_term).distinct()
-    return posts.join(kept, POSITION, "left_semi")
+    cols = posts.columns
+    flagged = join_dimension(posts.withColumn("_uid", F.col("user.id")), follow_ids(rules),
+                             "_uid", "_fid", how="left", salt_cols=POSITION)
+    followed = F.col("_fid").isNotNull()
+    terms = inline_terms(rules)
+    if terms is not None:
+        by_term = F.size(matching_terms(F.col("text"), terms)) > 0
+        return flagged.where(followed | by_term).select(*cols)
+    kept = term_hits_by_position(posts, rules).select(*POSITION).distinct() \
+        .withColumn("_term", F.lit(True))
+    out = flagged.join(kept, POSITION, "left")
+    return out.where(followed | F.col("_term").isNotNull()).select(*cols)
 
 
 def rule_hits(posts: DataFrame, rules: DataFrame) -> DataFrame:
@@ -74,7 +116,13 @@ def rule_hits(posts: DataFrame, rules: DataFrame) -> DataFrame:
     follow = rules.where(F.col("kind") == "follow").select("rule_id", "user_id")
     follow_hits = follow.join(per_author, follow["user_id"] == per_author["_uid"], "left") \
         .groupBy("rule_id").agg(F.sum("_n").alias("hits"))
-    term = term_hits_by_position(posts, rules).groupBy("rule_id").agg(F.sum("copies").alias("hits"))
+    terms = inline_terms(rules)
+    if terms is not None:
+        term = posts.select(F.explode(matching_terms(F.col("text"), terms)).alias("rule_id")) \
+            .groupBy("rule_id").agg(F.count(F.lit(1)).alias("hits"))
+    else:
+        term = term_hits_by_position(posts, rules).groupBy("rule_id").agg(
+            F.sum("copies").alias("hits"))
     hits = follow_hits.unionByName(term)
     return rules.select("rule_id", "kind").join(hits, "rule_id", "left").select(
         "rule_id", "kind", F.coalesce("hits", F.lit(0)).cast("long").alias("hits"))

@@ -8,8 +8,8 @@ grow with the data, so a join never broadcasts blindly:
    never shuffled.
 2. Otherwise the join shuffles. A single key can hold a large share of the
    facts (one author writes a tenth of all posts), so the hot keys are found
-   first: a grouped count of the fact keys, combined map-side, keeping keys
-   with at least ``HOT_KEY_SHARE`` of the rows -- at most ``1 / HOT_KEY_SHARE``
+   first, in one pass with a frequent-items sketch that returns every key with
+   at least ``HOT_KEY_SHARE`` of the rows -- at most ``1 / HOT_KEY_SHARE``
    keys, so that list has a proven bound. Fact rows of hot keys are spread over
    ``SALT_BUCKETS`` salts by a deterministic hash of the row (so a retried task
    computes the same salt), and the dimension rows of hot keys are replicated
@@ -34,20 +34,24 @@ HOT_KEY_SHARE = 0.01
 SALT_BUCKETS = 64
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
+def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (default ``BROADCAST_MAX_ROWS``;
+    reads at most max_rows + 1)."""
+    max_rows = BROADCAST_MAX_ROWS if max_rows is None else max_rows
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def hot_keys(facts: DataFrame, key: Column, share: float = HOT_KEY_SHARE) -> list:
-    """Keys holding at least ``share`` of the fact rows (at most ``1/share`` keys)."""
-    keyed = facts.select(key.alias("_k"))
-    total = keyed.count()
-    if total == 0:
-        return []
-    threshold = max(1, int(total * share))
-    counts = keyed.where(F.col("_k").isNotNull()).groupBy("_k").count()
-    return [r["_k"] for r in counts.where(F.col("count") >= threshold).collect()]
+def hot_keys(facts: DataFrame, key: Column, share: float | None = None) -> list:
+    """Keys that may hold at least ``share`` of the fact rows.
+
+    One pass with Spark's frequent-items sketch (``stat.freqItems``): each task
+    keeps at most ``1 / share`` counters, so the answer is bounded by that many
+    keys and contains every key at or above the share; the few false positives
+    only get salted without need.
+    """
+    share = HOT_KEY_SHARE if share is None else share
+    items = facts.select(key.alias("_k")).stat.freqItems(["_k"], support=share).first()
+    return [k for k in (items[0] if items else []) if k is not None]
 
 
 def join_dimension(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
@@ -55,15 +59,17 @@ def join_dimension(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str
                    extra: Callable[[DataFrame, DataFrame], Column] | None = None,
                    salt_cols: Sequence[str] | None = None,
                    broadcast_ok: bool | None = None,
-                   max_rows: int = BROADCAST_MAX_ROWS,
-                   share: float = HOT_KEY_SHARE,
-                   buckets: int = SALT_BUCKETS) -> DataFrame:
+                   max_rows: int | None = None,
+                   share: float | None = None,
+                   buckets: int | None = None) -> DataFrame:
     """Equi-join ``facts.fact_key = dim.dim_key`` (plus ``extra(facts, dim)``).
 
     Column names other than the keys must differ between the sides; the
     result keeps both key columns unless they share a name. ``salt_cols`` name
     fact columns whose hash spreads a hot key's rows (default: all columns).
+    ``max_rows``, ``share`` and ``buckets`` default to the module settings.
     """
+    buckets = SALT_BUCKETS if buckets is None else buckets
     if broadcast_ok is None:
         broadcast_ok = fits_broadcast(dim, max_rows)
     if broadcast_ok:
