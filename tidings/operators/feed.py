@@ -8,9 +8,9 @@ The rules combine with OR. With no rules at all, everything is kept.
 Follow rules are a left join flag on the author id (a size-checked broadcast,
 else salted). Term rules are evaluated in one of two ways:
 
-* up to ``INLINE_TERMS`` terms, their word lists become a literal array in the
-  plan and each post tests them map-side (``array_except``), so the filter
-  never shuffles posts;
+* up to ``INLINE_TERMS`` terms, a literal word -> rules map in the plan lets
+  each post find its matching terms map-side (one lookup per distinct word),
+  so the filter never shuffles posts;
 * beyond that, it is a join on words, not a loop over rules: each post's
   distinct words meet the rules' distinct words, and a (post, term) pair
   matches when the number of shared distinct words equals the term's word
@@ -28,7 +28,7 @@ from tidings.operators.joins import fits_broadcast, join_dimension
 
 POSITION = ["log_partition", "log_offset"]
 # Largest number of term rules evaluated as a literal expression on each post.
-INLINE_TERMS = 256
+INLINE_TERMS = 10_000
 
 
 def term_words(rules: DataFrame) -> DataFrame:
@@ -76,20 +76,46 @@ def inline_terms(rules: DataFrame, limit: int | None = None) -> list | None:
     return [(r["rule_id"], list(r["w"])) for r in rows]
 
 
-def _terms_literal(terms: list) -> Column:
-    return F.array(*[F.struct(F.lit(rid).cast("long").alias("rule_id"),
-                              F.array(*[F.lit(w) for w in ws]).alias("w")) for rid, ws in terms])
+_ENTRY = "array<struct<rule_id:bigint,n:int>>"
 
 
-def matching_terms(text: Column, terms: list) -> Column:
-    """Ids of the inline term rules whose words all occur in ``text``."""
+def _word_rule_map(terms: list) -> Column:
+    """Literal map: word -> [(rule_id, number of the rule's distinct words)]."""
+    index: dict[str, list] = {}
+    for rid, ws in terms:
+        for w in set(ws):
+            index.setdefault(w, []).append((rid, len(set(ws))))
+    keys = sorted(index)
+    values = [F.array(*[F.struct(F.lit(r).cast("long").alias("rule_id"), F.lit(n).alias("n"))
+                        for r, n in sorted(index[k])]) for k in keys]
+    return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]), F.array(*values))
+
+
+def matching_term_ids(text: Column, terms: list) -> Column:
+    """Ids of the inline term rules whose words all occur in ``text`` (empty if none).
+
+    Each distinct word of the post is looked up in a literal word -> rules map;
+    the hits are sorted by rule and a rule matches when its run of hits is as
+    long as its word count. The lambdas refer only to their own arguments and
+    literals, so the optimizer cannot move the text split inside them.
+    """
+    empty_ids = F.array().cast("array<bigint>")
     if not terms:
-        return F.array().cast("array<bigint>")
-    post_words = F.array_distinct(words(text))
-    hits = F.filter(_terms_literal(terms),
-                    lambda t: F.size(F.array_except(t["w"], post_words)) == 0)
-    return F.when(text.isNull(), F.array().cast("array<bigint>")).otherwise(
-        F.transform(hits, lambda t: t["rule_id"]))
+        return empty_ids
+    rules_of = _word_rule_map(terms)
+    empty = F.array().cast(_ENTRY)
+    hits = F.array_sort(F.flatten(F.transform(
+        F.array_distinct(words(text)),
+        lambda w: F.coalesce(F.try_element_at(rules_of, w), empty))))
+    start = F.struct(F.lit(None).cast("long").alias("id"), F.lit(0).alias("run"),
+                     empty_ids.alias("out"))
+
+    def step(acc, x):
+        run = F.when(acc["id"] == x["rule_id"], acc["run"] + 1).otherwise(F.lit(1))
+        out = F.when(run == x["n"], F.array_append(acc["out"], x["rule_id"])).otherwise(acc["out"])
+        return F.struct(x["rule_id"].alias("id"), run.alias("run"), out.alias("out"))
+
+    return F.coalesce(F.aggregate(hits, start, step, lambda acc: acc["out"]), empty_ids)
 
 
 def filter_feed(posts: DataFrame, rules: DataFrame) -> DataFrame:
@@ -102,7 +128,7 @@ def filter_feed(posts: DataFrame, rules: DataFrame) -> DataFrame:
     followed = F.col("_fid").isNotNull()
     terms = inline_terms(rules)
     if terms is not None:
-        by_term = F.size(matching_terms(F.col("text"), terms)) > 0
+        by_term = F.size(matching_term_ids(F.col("text"), terms)) > 0
         return flagged.where(followed | by_term).select(*cols)
     kept = term_hits_by_position(posts, rules).select(*POSITION).distinct() \
         .withColumn("_term", F.lit(True))
@@ -116,13 +142,9 @@ def rule_hits(posts: DataFrame, rules: DataFrame) -> DataFrame:
     follow = rules.where(F.col("kind") == "follow").select("rule_id", "user_id")
     follow_hits = follow.join(per_author, follow["user_id"] == per_author["_uid"], "left") \
         .groupBy("rule_id").agg(F.sum("_n").alias("hits"))
-    terms = inline_terms(rules)
-    if terms is not None:
-        term = posts.select(F.explode(matching_terms(F.col("text"), terms)).alias("rule_id")) \
-            .groupBy("rule_id").agg(F.count(F.lit(1)).alias("hits"))
-    else:
-        term = term_hits_by_position(posts, rules).groupBy("rule_id").agg(
-            F.sum("copies").alias("hits"))
+    # Counting needs no posts rows back, so the word join (whole-stage code
+    # generation, only hits shuffled) beats the interpreted inline test here.
+    term = term_hits_by_position(posts, rules).groupBy("rule_id").agg(F.sum("copies").alias("hits"))
     hits = follow_hits.unionByName(term)
     return rules.select("rule_id", "kind").join(hits, "rule_id", "left").select(
         "rule_id", "kind", F.coalesce("hits", F.lit(0)).cast("long").alias("hits"))
