@@ -59,6 +59,7 @@ def join_dimension(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str
                    extra: Callable[[DataFrame, DataFrame], Column] | None = None,
                    salt_cols: Sequence[str] | None = None,
                    broadcast_ok: bool | None = None,
+                   hot: Sequence | None = None,
                    max_rows: int | None = None,
                    share: float | None = None,
                    buckets: int | None = None) -> DataFrame:
@@ -68,6 +69,9 @@ def join_dimension(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str
     result keeps both key columns unless they share a name. ``salt_cols`` name
     fact columns whose hash spreads a hot key's rows (default: all columns).
     ``max_rows``, ``share`` and ``buckets`` default to the module settings.
+    ``hot`` may give the hot keys directly (for instance found on a cheaper,
+    column-pruned scan of the same source); otherwise they are sketched from
+    ``facts``.
     """
     buckets = SALT_BUCKETS if buckets is None else buckets
     if broadcast_ok is None:
@@ -81,7 +85,9 @@ def join_dimension(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str
         return out.drop(d[dim_key]) if fact_key == dim_key else out
     # A stream cannot be counted ahead of time; its micro-batches are joined
     # with AQE off, so jobs that need salting run per batch (foreachBatch).
-    hot = [] if facts.isStreaming else hot_keys(facts, F.col(fact_key), share)
+    if hot is None:
+        hot = [] if facts.isStreaming else hot_keys(facts, F.col(fact_key), share)
+    hot = list(hot)
     if not hot:
         cond = facts[fact_key] == dim[dim_key]
         if extra is not None:

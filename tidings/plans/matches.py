@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tidings import schemas
 from tidings.operators import changelog as cl
-from tidings.operators.joins import join_dimension
+from tidings.operators.joins import fits_broadcast, hot_keys, join_dimension
 from tidings.operators.matching import match_keywords, match_phrase_keys
 from tidings.operators.posts import reject_rows, split_valid
 from tidings.plans import inputs, reference_sql as R
@@ -60,11 +60,24 @@ def post_rows(valid: DataFrame, extra: list[str] | tuple = ()) -> DataFrame:
                         *extra)
 
 
-def join_customers(valid: DataFrame, customers: DataFrame) -> DataFrame:
-    """Valid posts of live customers with ``customer`` (company as stored)."""
+def hot_authors(posts: DataFrame) -> list:
+    """Screen names that may hold a large share of the posts, sketched on the
+    author column alone (validity does not matter for spreading load)."""
+    return hot_keys(posts, F.col("user.screen_name"))
+
+
+def join_customers(valid: DataFrame, customers: DataFrame, hot: list | None = None,
+                   broadcast_ok: bool | None = None) -> DataFrame:
+    """Valid posts of live customers with ``customer`` (company as stored).
+
+    ``hot`` lists authors to salt when the customer table is too large to
+    broadcast; it is sketched from the posts when not given.
+    """
     c = customers.select(F.col("key").alias("_ckey"), F.col("value").alias("customer"))
-    return join_dimension(post_rows(valid), c, "user", "_ckey",
-                          salt_cols=["log_partition", "log_offset"]).drop("_ckey")
+    if broadcast_ok is None:
+        broadcast_ok = fits_broadcast(c)
+    return join_dimension(post_rows(valid), c, "user", "_ckey", broadcast_ok=broadcast_ok,
+                          hot=hot, salt_cols=["log_partition", "log_offset"]).drop("_ckey")
 
 
 def match_posts(posts: DataFrame, customers: DataFrame, keywords: DataFrame,
@@ -76,7 +89,9 @@ def match_posts(posts: DataFrame, customers: DataFrame, keywords: DataFrame,
     consecutive words and ``keyword`` is the key as stored.
     """
     valid, rejects = split_valid(posts)
-    pc = join_customers(valid, customers)
+    broadcast_ok = fits_broadcast(customers.select("key"))
+    hot = None if broadcast_ok or posts.isStreaming else hot_authors(posts)
+    pc = join_customers(valid, customers, hot=hot, broadcast_ok=broadcast_ok)
     dic = keywords.select("key", "topic")
     m = match_phrase_keys(pc, dic) if phrases else match_keywords(pc, dic)
     return m.select(*MATCH_COLUMNS), reject_rows(rejects)

@@ -67,10 +67,14 @@ def reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts that reached the log more than once: copies, positions, arrivals."""
     p = inputs.posts(spark, data_dir)
-    return (p.groupBy("id").agg(
-        F.count(F.lit(1)).alias("deliveries"),
-        F.countDistinct("log_partition", "log_offset").alias("positions"),
-        F.min("log_time").alias("first_arrival"), F.max("log_time").alias("last_arrival"))
+    # Two grouped stages rather than a distinct aggregate: per log position
+    # first (copies collapse map-side), then per id.
+    per_position = p.groupBy("id", "log_partition", "log_offset").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("log_time").alias("_first"),
+        F.max("log_time").alias("_last"))
+    return (per_position.groupBy("id").agg(
+        F.sum("_n").alias("deliveries"), F.count(F.lit(1)).alias("positions"),
+        F.min("_first").alias("first_arrival"), F.max("_last").alias("last_arrival"))
         .where(F.col("deliveries") > 1))
 
 
