@@ -45,12 +45,15 @@ def dense_path_rank(paths: DataFrame, col: str = "path") -> DataFrame:
 
     A range-partitioned sort, a rank within each sorted partition, and a
     prefix sum of the per-partition counts (one row per partition, gathered
-    to the driver: bounded by the partition count, not the data).
+    to the driver: bounded by the partition count, not the data). The locally
+    ranked table is checkpointed to the shared checkpoint folder, so the
+    partition numbers the prefix sum refers to cannot change if a later stage
+    is recomputed elsewhere.
     """
     ordered = paths.select(col).distinct().orderBy(col)
     ordered = ordered.withColumn("_part", F.spark_partition_id())
     local = ordered.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(col)) - 1)
+        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(col)) - 1).checkpoint()
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect()
     base, offset = {}, 0
     for r in sorted(sizes, key=lambda r: r["_part"]):
