@@ -148,3 +148,14 @@ def rule_hits(posts: DataFrame, rules: DataFrame) -> DataFrame:
     hits = follow_hits.unionByName(term)
     return rules.select("rule_id", "kind").join(hits, "rule_id", "left").select(
         "rule_id", "kind", F.coalesce("hits", F.lit(0)).cast("long").alias("hits"))
+
+
+def rules_frame(spark, follow=(), terms=()) -> DataFrame:
+    """Feed rules from plain lists of followed author ids and tracked terms."""
+    import datetime as dt
+
+    from tidings import schemas
+    now = dt.datetime.now(dt.timezone.utc)
+    rows = [(i, "follow", int(u), None, now) for i, u in enumerate(follow)]
+    rows += [(len(rows) + i, "term", None, t, now) for i, t in enumerate(terms)]
+    return spark.createDataFrame(rows, schemas.FEED_RULES)

@@ -86,3 +86,16 @@ def tap(df: DataFrame, name: str, observation: Observation | None = None):
         return df.observe(name, metric), None
     obs = observation or Observation(name)
     return df.observe(obs, metric), obs
+
+
+def export_log(df: DataFrame, path: str, fmt: str = "json") -> None:
+    """Dump a whole log for inspection, as a console consumer reading from the
+    beginning would print it: ``fmt="json"`` writes one JSON object per row,
+    ``fmt="text"`` writes ``key<TAB>value`` lines of a changelog (nulls as
+    ``null``)."""
+    if fmt == "json":
+        export_text(json_lines(df, *[F.col(c) for c in df.columns]), path)
+    elif fmt == "text":
+        export_text(changelog_lines(df), path)
+    else:
+        raise ValueError(f"unknown export format {fmt!r}")

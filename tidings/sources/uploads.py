@@ -34,7 +34,7 @@ def lines_of_files(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole by one task (``wholetext``), so many mid-sized
     files parallelise well; a single huge file should be split first.
     """
-    files = spark.read.option("wholetext", "true").text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.input_file_name().alias("path"), F.col("value"))
     return files.select("path", F.posexplode(F.split("value", "\n")).alias("i", "line")) \
         .select("path", (F.col("i") + 1).cast("long").alias("line_no"), "line")
@@ -99,3 +99,13 @@ def load_key_values(lines: DataFrame, prefix: str, seq_base: int = 0,
     """Records and rejects of the upload files whose path starts with ``prefix``."""
     chosen = lines.where(F.col("path").startswith(prefix))
     return parse_upload_lines(chosen, seq_base, load_time, sep)
+
+
+def load_key_value_files(spark: SparkSession, path: str, sep: str = "\t", seq_base: int = 0,
+                         load_time: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """Bulk-load raw text files of ``key<sep>value`` lines into changelog records.
+
+    Returns ``(records, rejects)`` as ``parse_upload_lines`` does; ``path`` may
+    be a folder or a glob of files.
+    """
+    return parse_upload_lines(lines_of_files(spark, path), seq_base, load_time, sep)

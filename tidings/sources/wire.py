@@ -152,3 +152,48 @@ def encode_avro(data: Column, avro_schema: str, schema_id: int | None = None) ->
         return body
     header = F.unhex(F.lit("00" + format(schema_id, "08x")))
     return F.concat(header, body)
+
+
+def decode_records(records: DataFrame, schema: StructType, fmt: str = "json",
+                   avro_schema: str | None = None, framed: bool = True) -> DataFrame:
+    """Turn ``(key, value, ...)`` message records into typed columns.
+
+    ``fmt="json"`` parses UTF-8 JSON values with ``from_json``; ``fmt="avro"``
+    uses Spark's ``from_avro`` with the writer schema ``avro_schema`` (and
+    drops the registry header when ``framed``). The record's other columns
+    (``key``, ``partition``, ``offset``, ``timestamp``, ...) are kept.
+    Unparseable values give a null ``record``; the decoded fields are the
+    columns of ``schema``.
+    """
+    if fmt == "json":
+        parsed = F.from_json(F.col("value").cast("string"), schema)
+    elif fmt == "avro":
+        if avro_schema is None:
+            raise ValueError("avro decoding needs the writer schema")
+        parsed = decode_avro(F.col("value"), avro_schema, framed)
+    else:
+        raise ValueError(f"unknown record format {fmt!r}")
+    keep = [c for c in records.columns if c != "value"]
+    return records.select(*keep, parsed.alias("record")).select(
+        *keep, *[F.col("record")[f.name].alias(f.name) for f in schema.fields])
+
+
+def encode_records(df: DataFrame, key: Column | None = None, fmt: str = "json",
+                   avro_schema: str | None = None, schema_id: int | None = None) -> DataFrame:
+    """Pack every row into a ``(key, value)`` message; the value holds all columns.
+
+    ``fmt="json"`` writes UTF-8 JSON (nulls kept); ``fmt="avro"`` uses
+    ``to_avro`` with ``avro_schema``, behind a registry header when
+    ``schema_id`` is given. ``key`` defaults to null.
+    """
+    cols = [F.col(c) for c in df.columns]
+    if fmt == "json":
+        value = encode_json(*cols)
+    elif fmt == "avro":
+        if avro_schema is None:
+            raise ValueError("avro encoding needs a schema")
+        value = encode_avro(F.struct(*cols), avro_schema, schema_id)
+    else:
+        raise ValueError(f"unknown record format {fmt!r}")
+    k = key if key is not None else F.lit(None).cast("binary")
+    return df.select(k.cast("binary").alias("key"), value.alias("value"))
