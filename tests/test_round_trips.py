@@ -101,3 +101,20 @@ def test_feed_filter_from_lists(spark):
     p, _, _ = frames(spark)
     kept = sorted(r.id for r in filter_feed(p, rules_frame(spark, follow=[2], terms=["wind solar"])).collect())
     assert kept == [1, 2, 8]
+
+
+def test_backfill_replaces_only_the_days_in_range(spark, sf_dir):
+    import datetime as dt
+
+    from tidings.plans.backfill import backfill_days
+    from tidings.plans.matches import matches_of
+    target = _scratch() + "/by_day"
+    m = matches_of(spark, sf_dir)
+    backfill_days(m, target)
+    before = {r.day: r["count"] for r in spark.read.parquet(target).groupBy("day").count().collect()}
+    day = sorted(before)[len(before) // 2]
+    assert isinstance(day, dt.date)
+    backfill_days(m.unionByName(m), target, first_day=day, last_day=day)
+    after = {r.day: r["count"] for r in spark.read.parquet(target).groupBy("day").count().collect()}
+    assert after[day] == 2 * before[day]
+    assert {d: c for d, c in after.items() if d != day} == {d: c for d, c in before.items() if d != day}
