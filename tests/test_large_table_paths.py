@@ -37,7 +37,7 @@ def test_busy_author_is_found_hot(spark, sf_dir):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_large_table_plans_equal_reference(spark, sf_dir, duck, no_broadcast, job, sql):
+def test_large_table_plans_equal_sql(spark, sf_dir, duck, no_broadcast, job, sql):
     assert_same_rows(job(spark, sf_dir), duck.execute(sql).df())
 
 
