@@ -15,7 +15,7 @@ from tidings.operators import changelog as cl
 from tidings.plans import inputs, reference_sql as R
 from tidings.session import new_work_dir
 from tidings.sources.sinks import write_table
-from tidings.streaming.runner import DEFAULT_TRIGGER, finish
+from tidings.streaming.runner import DEFAULT_TRIGGER, finish, limit_options
 
 TARGET_SCHEMA = "key string, value string, seq bigint"
 
@@ -58,11 +58,11 @@ def start_snapshot_stream(spark: SparkSession, changelog: DataFrame, job_dir: st
 
 
 def customer_snapshot_stream(spark: SparkSession, data_dir: str, job_dir: str | None = None,
-                             max_files_per_trigger: int = 1) -> DataFrame:
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the snapshot stream until caught up and return the current table."""
     job_dir = job_dir or new_work_dir(spark, "customer-snapshot-stream")
     log = inputs.customer_log(spark, data_dir, streaming=True,
-                              options={"maxFilesPerTrigger": max_files_per_trigger})
+                              options=limit_options(max_files_per_trigger))
     finish(start_snapshot_stream(spark, log, job_dir))
     return cl.live(read_version(spark, f"{job_dir}/snapshot"))
 
