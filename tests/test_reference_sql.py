@@ -55,6 +55,9 @@ CASES = [
     (stream_tables.customer_snapshot_stream, stream_tables.CUSTOMER_SNAPSHOT_STREAM_SQL),
     (live.join_customers_live, live.JOIN_CUSTOMERS_LIVE_SQL),
     (live.match_posts_live, live.MATCH_POSTS_LIVE_SQL),
+    (matches.quarantined_posts, matches.QUARANTINED_POSTS_SQL),
+    (reports.topic_counts_hourly, reports.TOPIC_COUNTS_HOURLY_SQL),
+    (wire.feed_kept_posts, wire.FEED_KEPT_POSTS_SQL),
 ]
 
 

@@ -39,6 +39,7 @@ JOBS = {
         stream_matching.match_posts_stream, stream_matching.topic_counts_hourly_stream,
         stream_matching.alerts_per_post_topic_stream, stream_tables.customer_snapshot_stream,
         live.join_customers_live, live.match_posts_live,
+        matches.quarantined_posts, reports.topic_counts_hourly, wire.feed_kept_posts,
     ]
 }
 

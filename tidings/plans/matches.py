@@ -240,3 +240,22 @@ MATCH_PHRASES_SQL = (
     f"(SELECT *, {R.words_sql('text')} AS w FROM {R.CUSTOMER_POSTS})) p "
     f"JOIN (SELECT key, topic, {_KEY_WORDS} AS kw FROM {R.LIVE_KEYWORDS} WHERE len({_KEY_WORDS}) > 0) k "
     f"ON p.w[p.pos] = k.kw[1] AND p.w[p.pos:p.pos + len(k.kw) - 1] = k.kw")
+
+
+REJECT_SCHEMA = ("post_id bigint, log_partition int, log_offset bigint, user string, "
+                 "created_at string, reason string")
+
+
+def quarantined_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the batch job and return its reject output as written: every invalid
+    post with its log position, author, creation-time text and reason."""
+    out = new_work_dir(spark, "matches")
+    run_batch_job(spark, data_dir, out, "quarantine")
+    return spark.read.schema(REJECT_SCHEMA).parquet(f"{out}/rejects")
+
+
+QUARANTINED_POSTS_SQL = (
+    f"SELECT id AS post_id, log_partition, log_offset, sn AS \"user\", created_at, reason FROM ("
+    f"SELECT *, CASE WHEN sn IS NULL THEN 'null_user' WHEN text IS NULL THEN 'null_text' "
+    f"WHEN created_at IS NULL THEN 'null_created_at' WHEN t IS NULL THEN 'bad_created_at' END AS reason "
+    f"FROM {R.POSTS_TIMED}) WHERE reason IS NOT NULL")
