@@ -12,7 +12,7 @@ optional offset forms parses the text (``try_to_timestamp`` gives null for hour
 not depend on the session time zone.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Shape of a valid creation time after upper-casing; \z forbids a trailing newline.
@@ -38,3 +38,9 @@ def event_time(text) -> Column:
     s = F.upper(_col(text))
     parsed = F.try_to_timestamp(s, F.lit(_PATTERN))
     return F.when(s.rlike(VALID_TIME_SHAPE), F.date_trunc("MILLISECOND", parsed))
+
+
+def with_event_time(df: DataFrame, column: str = "created_at", out: str = "timestamp") -> DataFrame:
+    """``df`` with column ``out``: the instant of the text column ``column``
+    (null where the text is not a valid creation time)."""
+    return df.withColumn(out, event_time(column))

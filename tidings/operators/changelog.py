@@ -14,6 +14,8 @@ ranges first; because ``seq`` is unique, a range never holds more than
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,9 +39,16 @@ def latest_by_key(changelog: DataFrame) -> DataFrame:
     return compact(changelog).where(F.col("value").isNotNull())
 
 
+def map_values(changelog: DataFrame, fn: Callable[[Column], Column] = F.lower) -> DataFrame:
+    """Apply the column function ``fn`` to every value, leaving keys, ``seq``,
+    ``ts`` and deletes alone: a null value stays null whatever ``fn`` does."""
+    v = F.col("value")
+    return changelog.withColumn("value", F.when(v.isNotNull(), fn(v)))
+
+
 def lowercase_values(changelog: DataFrame) -> DataFrame:
     """Lower-case values, leaving keys, order and deletes (null values) alone."""
-    return changelog.withColumn("value", F.lower(F.col("value")))
+    return map_values(changelog, F.lower)
 
 
 def as_of(changelog: DataFrame, instant) -> DataFrame:
