@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidings import schemas
-from tidings.sources.tables import read_changelog, read_posts, read_source, table_path as _table_path
+from tidings.sources.tables import (read_changelog, read_posts, read_source, spread_scan,
+                                    table_path as _table_path)
 
 
 def table_path(data_dir: str, name: str, streaming: bool = False) -> str:
@@ -18,7 +19,8 @@ def table_path(data_dir: str, name: str, streaming: bool = False) -> str:
 
 def posts(spark: SparkSession, data_dir: str, streaming: bool = False,
           options: dict | None = None) -> DataFrame:
-    return read_posts(spark, table_path(data_dir, "posts", streaming), streaming, options=options)
+    return spread_scan(read_posts(spark, table_path(data_dir, "posts", streaming), streaming,
+                                  options=options), "log_partition", "log_offset")
 
 
 def customer_log(spark: SparkSession, data_dir: str, streaming: bool = False,
@@ -32,7 +34,8 @@ def keyword_log(spark: SparkSession, data_dir: str, streaming: bool = False,
 
 
 def post_wire(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
-    return read_source(spark, table_path(data_dir, "post_wire", streaming), schemas.WIRE, streaming)
+    return spread_scan(read_source(spark, table_path(data_dir, "post_wire", streaming), schemas.WIRE,
+                                   streaming), "partition", "offset")
 
 
 def upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings import schemas
+from tidings.functions import words
 from tidings.operators import changelog as cl
 from tidings.operators.joins import fits_broadcast, hot_keys, join_dimension
 from tidings.operators.matching import match_keywords, match_phrase_keys
-from tidings.operators.posts import reject_rows, split_valid
+from tidings.operators.posts import reject_rows, split_valid, with_reason
 from tidings.plans import inputs, reference_sql as R
 from tidings.session import new_work_dir
 from tidings.sources.sinks import write_table
@@ -105,24 +106,86 @@ def matches_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return m
 
 
+def match_and_quarantine(posts: DataFrame, customers: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Matches and rejects from one pass over the posts, for broadcast-sized tables.
+
+    Every post gets its reject reason; valid posts take a broadcast left join to
+    the customers and, for live customers, the word split and a broadcast join
+    to the dictionary; a rejected post passes through as one row. ``output`` is
+    ``matches`` or ``rejects``; the other columns are the union of the match and
+    reject layouts (columns of the other layout are null). Reading the posts once
+    instead of once per output halves the job's scan.
+    """
+    # Keep only the author name of the user struct, so the scan reads that leaf.
+    slim = posts.select("id", "created_at", "text", "log_partition", "log_offset",
+                        F.struct(F.col("user.screen_name").alias("screen_name")).alias("user"))
+    rows = with_reason(slim).select(
+        F.col("id").alias("post_id"), F.col("user.screen_name").alias("user"),
+        F.col("text").alias("tweet"), "timestamp", "log_partition", "log_offset", "created_at",
+        "reason")
+    valid = F.col("reason").isNull()
+    c = F.broadcast(customers.select(F.col("key").alias("_ckey"), F.col("value").alias("customer")))
+    pc = rows.join(c, (rows["user"] == c["_ckey"]) & rows["reason"].isNull(), "left") \
+        .where(F.col("reason").isNotNull() | F.col("customer").isNotNull()).drop("_ckey")
+    # A rejected post explodes into one row with no word.
+    no_word = F.array(F.lit(None).cast("string"))
+    w = pc.select(*pc.columns, F.explode(F.when(valid, words(F.col("tweet"))).otherwise(no_word))
+                  .alias("keyword"))
+    d = F.broadcast(keywords.select(F.col("key").alias("_key"), "topic"))
+    hits = w.join(d, w["keyword"] == d["_key"], "left") \
+        .where(F.col("reason").isNotNull() | F.col("topic").isNotNull())
+    return hits.select(
+        F.when(valid, F.lit("matches")).otherwise(F.lit("rejects")).alias("output"),
+        "post_id", "keyword", "user", "customer", F.when(valid, F.col("tweet")).alias("tweet"),
+        "topic", "timestamp", "log_partition", "log_offset", "created_at", "reason")
+
+
+# The table a batch job writes: match and reject columns, partitioned by output.
+RECORDS_SCHEMA = ("post_id bigint, keyword string, user string, customer string, tweet string, "
+                  "topic string, timestamp timestamp, log_partition int, log_offset bigint, "
+                  "created_at string, reason string, output string")
+REJECT_COLUMNS = ["post_id", "log_partition", "log_offset", "user", "created_at", "reason"]
+
+
+def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """Output ``matches`` or ``rejects`` of a job written by ``run_match_job``;
+    an output with no rows reads as empty."""
+    cols = MATCH_COLUMNS if name == "matches" else REJECT_COLUMNS
+    return (spark.read.schema(RECORDS_SCHEMA).parquet(f"{out_dir}/records")
+            .where(F.col("output") == name).select(*cols))
+
+
 def run_match_job(posts: DataFrame, customers: DataFrame, keywords: DataFrame,
                   out_dir: str, on_invalid: str = "quarantine") -> None:
-    """Write ``matches`` and ``rejects`` under ``out_dir``.
+    """Write outputs ``matches`` and ``rejects`` under ``out_dir`` (``read_output``
+    reads them back).
 
+    Both go to one table ``records`` partitioned by ``output``. When both tables
+    fit the broadcast limit, one pass over the posts gives both outputs
+    (``match_and_quarantine``); otherwise each output is its own pass, with the
+    salted shuffle joins of ``match_posts``.
     ``on_invalid="fail"`` checks every post first and raises
     ``InvalidPostError`` naming the first reason found, writing nothing.
     """
+    if on_invalid not in ("quarantine", "fail"):
+        raise ValueError("on_invalid must be 'quarantine' or 'fail'")
+    target = f"{out_dir}/records"
+    if on_invalid == "quarantine" and fits_broadcast(customers.select("key")) and \
+            fits_broadcast(keywords.select("key")):
+        write_table(match_and_quarantine(posts, customers, keywords), target, mode="overwrite",
+                    partition_by=["output"])
+        return
     matches, rejects = match_posts(posts, customers, keywords)
     if on_invalid == "fail":
         first = rejects.select("reason").limit(1).collect()
         if first:
             raise InvalidPostError(
                 f"invalid post in the post log: {first[0]['reason']}; no matches written")
-    elif on_invalid != "quarantine":
-        raise ValueError("on_invalid must be 'quarantine' or 'fail'")
-    write_table(matches, f"{out_dir}/matches", mode="overwrite")
+    write_table(matches.withColumn("output", F.lit("matches")), target, mode="overwrite",
+                partition_by=["output"])
     if on_invalid == "quarantine":
-        write_table(rejects, f"{out_dir}/rejects", mode="overwrite")
+        write_table(rejects.withColumn("output", F.lit("rejects")), target, mode="append",
+                    partition_by=["output"])
 
 
 def store_live_tables(spark: SparkSession, customer_log: DataFrame, keyword_log: DataFrame,
@@ -145,7 +208,7 @@ def run_batch_job(spark: SparkSession, data_dir: str, out: str, on_invalid: str)
     customers, keywords = store_live_tables(spark, inputs.customer_log(spark, data_dir),
                                             inputs.keyword_log(spark, data_dir), out)
     run_match_job(inputs.posts(spark, data_dir), customers, keywords, out, on_invalid=on_invalid)
-    return spark.read.schema(schemas.MATCH).parquet(f"{out}/matches")
+    return read_output(spark, out, "matches")
 
 
 def match_posts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,7 +314,7 @@ def quarantined_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     post with its log position, author, creation-time text and reason."""
     out = new_work_dir(spark, "matches")
     run_batch_job(spark, data_dir, out, "quarantine")
-    return spark.read.schema(REJECT_SCHEMA).parquet(f"{out}/rejects")
+    return read_output(spark, out, "rejects")
 
 
 QUARANTINED_POSTS_SQL = (

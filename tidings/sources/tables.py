@@ -90,3 +90,21 @@ def read_upload_lines(spark: SparkSession, source: str) -> DataFrame:
 
 def read_feed_rules(spark: SparkSession, source: str) -> DataFrame:
     return read_source(spark, source, schemas.FEED_RULES)
+
+
+def spread_scan(df: DataFrame, *cols: str) -> DataFrame:
+    """Spread a batch scan that yields fewer partitions than the session has
+    cores over that many partitions, by a hash of ``cols``.
+
+    A small table stored as one file with one row group is read by a single
+    task, which would then do all of the downstream work alone. A large input
+    already has at least as many splits as cores and is returned unchanged, so
+    it is never shuffled here. The hash is deterministic, so a retried task
+    gets the same rows. Streams are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *[F.col(c) for c in cols])
