@@ -7,6 +7,8 @@ storage (HDFS, S3, ...) so that any executor, and a restarted job, can read it.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -49,8 +51,8 @@ def build_session(master: str | None = None, app_name: str = "tidings",
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the setting is missing: a machine-local fallback would break as
-    soon as a task runs on another host or the job restarts elsewhere.
+    Where the setting is missing, a session in local mode gets a new temporary
+    folder; on a cluster that is an error, as other hosts could not read it.
     """
     sc = spark.sparkContext
     d = sc.getCheckpointDir()
@@ -60,6 +62,9 @@ def shared_dir(spark: SparkSession) -> str:
         if d:
             sc.setCheckpointDir(d)
             d = sc.getCheckpointDir()
+    if not d and re.fullmatch(r"local(\[.*\])?", sc.master):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix=f"{sc.appName}-".replace("/", "-")))
+        d = sc.getCheckpointDir()
     if not d:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder")
