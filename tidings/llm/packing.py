@@ -15,6 +15,7 @@ and yield the end id alone. Rows that repeat an id are packed one by one.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,21 +26,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm.common import table, text_bytes
+from tidings.llm.common import Remembered, table, text_bytes
 
 SEQUENCE_LENGTH = 2048
 END_ID = 0
-#: Distinct words whose ids a task remembers.
-REMEMBERED_WORDS = 400_000
 #: Cost of a gap that no open sequence has.
 NONE_OPEN = np.int64(1 << 60)
-
-
-@lru_cache(maxsize=2)
-def _tokenizer(path: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
-    from tokenizers import Tokenizer
-    return Tokenizer.from_file(path)
+#: A comma or full stop that ends a word; tokens never join it to the word.
+SINGLE_STOP = re.compile(rb"(?<=[a-z])([.,])(?=[\x20\n])")
 
 
 class WordEncoder:
@@ -47,30 +41,38 @@ class WordEncoder:
     characters across it, so that each word can be encoded once and remembered."""
 
     def __init__(self, path: str):
-        self.tokenizer = _tokenizer(path)
-        self.known: dict[bytes, np.ndarray] = {}
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
+        from tokenizers import Tokenizer
+        self.tokenizer = Tokenizer.from_file(path)
+        self.known = Remembered(lambda word: self.encode([word])[0])
+
+    def encode(self, words: list[bytes]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words],
+                                                 add_special_tokens=False)
+        return [np.array(x.ids, "<u4").tobytes() for x in found]
 
     def __call__(self, text: bytes) -> np.ndarray:
-        words = text.split()
-        new = list({w for w in words if w not in self.known})
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known.clear()
-            new = list(set(words))
+        words = SINGLE_STOP.sub(rb" \1", text).split()
+        new = [w for w in set(words) if w not in self.known and w not in self.known.older]
         if new:
-            found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new],
-                                                     add_special_tokens=False)
-            for word, ids in zip(new, found):
-                self.known[word] = np.array(ids.ids, "<u4").tobytes()
+            for word, ids in zip(new, self.encode(new)):
+                self.known.add(word, ids)
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
 
 
+@lru_cache(maxsize=2)
+def _encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks that a Python worker runs."""
+    return WordEncoder(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
                  length: int = SEQUENCE_LENGTH, end_id: int = END_ID, with_ids: bool = False) -> DataFrame:
     """The pieces of every document: number, start in the document's ids, length,
     CRC-32 of the ids and, if asked for, the ids themselves."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = WordEncoder(tokenizer_path), np.array([end_id], "<u4")
+        encode, end = _encoder(tokenizer_path), np.array([end_id], "<u4")
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
