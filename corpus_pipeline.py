@@ -6,9 +6,12 @@ as Parquet and read again as the next stage's docs.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidings.llm import exact, quality
+from tidings.llm import exact, near, packing, quality, secrets
 from tidings.llm.common import stored, table
 
 
@@ -22,9 +25,28 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return exact.drop_copies(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each group that shares 80 % of its 5-word shingles."""
+    return near.drop_near_copies(docs)
+
+
+def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Replace credentials that a single source has by a mark."""
+    return secrets.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Place the token ids of every document in training sequences."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack(packing.token_pieces(docs, path, with_ids=True))
+
+
 STAGES = [
     ("quality rules", keep_good_documents),
     ("exact dedup", drop_exact_copies),
+    ("near dedup", drop_near_copies),
+    ("secret scans", redact_secrets),
+    ("packing", pack_sequences),
 ]
 
 

@@ -20,7 +20,6 @@ repeat each other. Matches never reach from one document into another.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,33 +27,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.llm.common import stored, table, text_bytes
+from tidings.llm.hashing import MULTIPLIER, substring_hashes
 
 LENGTH, WORD = 400, 100
 #: Windows of a text that are handled at once, and bytes of text sorted at once.
 CHUNK, SORT_BYTES = 1 << 19, 2 << 20
 #: Bytes of run texts that a task remembers to recognise copies.
 REMEMBERED_BYTES = 64 << 20
-MULTIPLIER = 0x9E3779B97F4A7C15
-
-
-@lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = np.full(size, MULTIPLIER, np.uint64), np.full(size, pow(MULTIPLIER, -1, 1 << 64), np.uint64)
-    up[0] = down[0] = 1
-    return np.cumprod(up), np.cumprod(down)
 
 
 def word_hashes(text: bytes, width: int) -> np.ndarray:
     """A 64-bit hash of every substring of ``width`` bytes."""
-    size = max(1 << 20, 1 << len(text).bit_length())
-    up, down = _powers(size)
-    sums = np.zeros(len(text) + 1, np.uint64)
-    np.cumsum((np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)) * up[:len(text)], out=sums[1:])
-    h = (sums[width:] - sums[:-width]) * down[:len(text) + 1 - width]
-    h ^= h >> np.uint64(31)
-    h *= np.uint64(0xBF58476D1CE4E5B9)
-    h ^= h >> np.uint64(29)
-    return h
+    return substring_hashes(text, np.arange(len(text) + 1 - width), np.arange(width, len(text) + 1))
 
 
 def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
