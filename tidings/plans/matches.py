@@ -177,10 +177,7 @@ def run_match_job(posts: DataFrame, customers: DataFrame, keywords: DataFrame,
         return
     matches, rejects = match_posts(posts, customers, keywords)
     if on_invalid == "fail":
-        first = rejects.select("reason").limit(1).collect()
-        if first:
-            raise InvalidPostError(
-                f"invalid post in the post log: {first[0]['reason']}; no matches written")
+        require_valid(posts)
     write_table(matches.withColumn("output", F.lit("matches")), target, mode="overwrite",
                 partition_by=["output"])
     if on_invalid == "quarantine":
@@ -188,6 +185,13 @@ def run_match_job(posts: DataFrame, customers: DataFrame, keywords: DataFrame,
                     partition_by=["output"])
 
 
+def require_valid(posts: DataFrame) -> None:
+    """Raise ``InvalidPostError`` with the first reason found, if any post is invalid."""
+    first = split_valid(posts)[1].select("reason").limit(1).collect()
+    if first:
+        raise InvalidPostError(f"invalid post in the post log: {first[0]['reason']}; no matches written")
+
+
 def store_live_tables(spark: SparkSession, customer_log: DataFrame, keyword_log: DataFrame,
                       out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Reduce both changelogs once and store the live tables under ``out_dir``.
@@ -200,11 +204,18 @@ def store_live_tables(spark: SparkSession, customer_log: DataFrame, keyword_log:
                 mode="overwrite")
     write_table(live_keywords(keyword_log).select("key", "topic"), f"{out_dir}/tables/keywords",
                 mode="overwrite")
+    return live_tables(spark, out_dir)
+
+
+def live_tables(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The tables that ``store_live_tables`` stored."""
     return (spark.read.schema("key string, value string").parquet(f"{out_dir}/tables/customers"),
             spark.read.schema("key string, topic string").parquet(f"{out_dir}/tables/keywords"))
 
 
 def run_batch_job(spark: SparkSession, data_dir: str, out: str, on_invalid: str) -> DataFrame:
+    if on_invalid == "fail":
+        require_valid(inputs.posts(spark, data_dir))
     customers, keywords = store_live_tables(spark, inputs.customer_log(spark, data_dir),
                                             inputs.keyword_log(spark, data_dir), out)
     run_match_job(inputs.posts(spark, data_dir), customers, keywords, out, on_invalid=on_invalid)

@@ -48,6 +48,12 @@ def build_session(master: str | None = None, app_name: str = "tidings",
     return spark
 
 
+def in_utc(spark: SparkSession) -> SparkSession:
+    """The session, set to show and parse times in UTC as all tables here hold them."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return spark
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

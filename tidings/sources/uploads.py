@@ -36,7 +36,8 @@ def lines_of_files(spark: SparkSession, path: str) -> DataFrame:
     """
     files = spark.read.text(path, wholetext=True).select(
         F.input_file_name().alias("path"), F.col("value"))
-    return files.select("path", F.posexplode(F.split("value", "\n")).alias("i", "line")) \
+    ended = F.regexp_replace("value", "\n\\z", "")  # the last line's end starts no further line
+    return files.where("value != ''").select("path", F.posexplode(F.split(ended, "\n")).alias("i", "line")) \
         .select("path", (F.col("i") + 1).cast("long").alias("line_no"), "line")
 
 

@@ -23,6 +23,18 @@ _JSON_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
 POST_FIELDS = [f.name for f in schemas.POST.fields]
 
 
+def is_one_object(text: Column) -> Column:
+    """Whether a text is one JSON object and nothing else.
+
+    Spark's JSON functions stop after the first value. As a member of a list and of an
+    object that both go on behind it, the text has to end where its value ends.
+    """
+    strict = {"allowSingleQuotes": "false"}
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", strict)
+    inside = F.from_json(F.concat(F.lit('{"a":'), text, F.lit(',"b":1}')), "b int", strict)
+    return F.coalesce(F.json_object_keys(text).isNotNull() & (F.size(listed) == 2) & (inside["b"] == 1), F.lit(False))
+
+
 def decode_reason(value: Column) -> Column:
     """Why a payload cannot become a post, or null when it can.
 
@@ -34,7 +46,7 @@ def decode_reason(value: Column) -> Column:
     probe = F.from_json(text, _ID_PROBE, _JSON_OPTS)
     return (F.when(value.isNull(), F.lit("null_value"))
             .when(~F.is_valid_utf8(value), F.lit("not_utf8"))
-            .when(F.json_object_keys(text).isNull(), F.lit("not_object"))
+            .when(~is_one_object(text), F.lit("not_object"))
             .when(probe["id"].isNull(), F.lit("bad_id")))
 
 
