@@ -5,7 +5,7 @@ from tidings.cli import JOBS, main
 
 
 def test_every_job_is_listed():
-    assert len(JOBS) == 62
+    assert len(JOBS) == 67
     assert "match_posts_batch" in JOBS
 
 

@@ -3,7 +3,7 @@
 import pytest
 from helpers import assert_same_rows
 
-from tidings.plans import backfill, matches, posts, replay, reports, snapshots, tables, uploads, wire
+from tidings.plans import backfill, feed, matches, posts, replay, reports, snapshots, tables, uploads, wire
 from tidings.streaming import live, matching as stream_matching, tables as stream_tables
 
 CASES = [
@@ -58,9 +58,19 @@ CASES = [
     (matches.quarantined_posts, matches.QUARANTINED_POSTS_SQL),
     (reports.topic_counts_hourly, reports.TOPIC_COUNTS_HOURLY_SQL),
     (wire.feed_kept_posts, wire.FEED_KEPT_POSTS_SQL),
+    (feed.alerts_by_feed_filter, feed.ALERTS_BY_FEED_FILTER_SQL),
+    (uploads.upload_rollout_changes, uploads.UPLOAD_ROLLOUT_CHANGES_SQL),
+    (replay.keyword_match_history, replay.KEYWORD_MATCH_HISTORY_SQL),
 ]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_equals_reference_sql(spark, sf_dir, duck, job, sql):
     assert_same_rows(job(spark, sf_dir), duck.execute(sql).df())
+
+
+def test_customer_follow_ids(spark, sf_dir, duck):
+    # Compared as plain rows: pandas would round ids in a column with nulls.
+    got = [tuple(r) for r in feed.customer_follow_ids(spark, sf_dir).collect()]
+    expected = duck.execute(feed.CUSTOMER_FOLLOW_IDS_SQL).fetchall()
+    assert len(got) == len(expected) and set(got) == set(expected)

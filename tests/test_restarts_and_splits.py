@@ -6,11 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidings.plans.backfill import backfill_days
+from tidings.plans.matches import quarantined_posts
+from tidings.plans.snapshots import merge_log_into
+from tidings.plans.uploads import load_customer_uploads
 from tidings.session import new_work_dir
 from tidings.sources.uploads import lines_of_files
 from tidings.sources.wire import decode_reason
 from tidings.streaming.live import join_customers_live, match_posts_live
-from tidings.streaming.matching import match_posts_stream
+from tidings.streaming.matching import match_posts_stream, match_posts_stream_rejects
 
 
 @pytest.fixture(scope="module")
@@ -67,3 +70,29 @@ def test_file_end_is_not_a_line(spark, tmp_path):
     (tmp_path / "b.txt").write_text("")
     assert [(r.line_no, r.line) for r in lines_of_files(spark, str(tmp_path)).orderBy("line_no").collect()] == [
         (1, "x\ty"), (2, ""), (3, "z")]
+
+
+def test_stream_puts_every_invalid_post_aside_once(spark, split_tables):
+    job_dir = new_work_dir(spark, "rejects")
+    got = match_posts_stream_rejects(spark, split_tables, job_dir, max_files_per_trigger=1)
+    again = match_posts_stream_rejects(spark, split_tables, job_dir)
+    whole = quarantined_posts(spark, split_tables)
+    assert got.select("batch_id").distinct().count() > 1
+    assert got.count() == again.count() == whole.count() > 0
+    assert got.select(*whole.columns).exceptAll(whole).count() == 0
+
+
+def test_loads_and_merges_continue_their_targets(spark, small_dir):
+    target = new_work_dir(spark, "log")
+    first = load_customer_uploads(spark, small_dir, target)
+    n, top = first.agg(F.count("*"), F.max("seq")).first()
+    second = load_customer_uploads(spark, small_dir, target)
+    assert (second.count(), spark.read.parquet(target).count()) == (n, 2 * n)
+    assert second.agg(F.min("seq")).first()[0] > top
+
+    # Made-up changes: one key more, in a later merge.
+    table = new_work_dir(spark, "table")
+    kind = "key string, value string, seq long, ts timestamp"
+    merge_log_into(spark, spark.createDataFrame([("ada", "Acme", 1, None), ("bo", "Bolt", 2, None)], kind), table)
+    last = merge_log_into(spark, spark.createDataFrame([("cy", "Cog", 3, None), ("bo", None, 4, None)], kind), table)
+    assert sorted(r.key for r in spark.read.parquet(last).where("value is not null").collect()) == ["ada", "cy"]

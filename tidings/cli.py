@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import argparse
 
-from tidings.plans import backfill, matches, posts, replay, reports, snapshots, tables, uploads, wire
+from tidings.plans import backfill, feed, matches, posts, replay, reports, snapshots, tables, uploads, wire
 from tidings.streaming import live, matching as stream_matching, tables as stream_tables
 
 JOBS = {
@@ -40,6 +40,8 @@ JOBS = {
         stream_matching.alerts_per_post_topic_stream, stream_tables.customer_snapshot_stream,
         live.join_customers_live, live.match_posts_live,
         matches.quarantined_posts, reports.topic_counts_hourly, wire.feed_kept_posts,
+        feed.alerts_by_feed_filter, feed.customer_follow_ids, uploads.upload_rollout_changes,
+        replay.keyword_match_history, stream_matching.match_posts_stream_rejects,
     ]
 }
 

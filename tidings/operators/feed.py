@@ -118,22 +118,27 @@ def matching_term_ids(text: Column, terms: list) -> Column:
     return F.coalesce(F.aggregate(hits, start, step, lambda acc: acc["out"]), empty_ids)
 
 
-def filter_feed(posts: DataFrame, rules: DataFrame) -> DataFrame:
-    """Posts rows kept by any rule (all rows when there are no rules); copies kept."""
-    if rules.limit(1).count() == 0:
-        return posts
+def flag_feed(posts: DataFrame, rules: DataFrame) -> DataFrame:
+    """``posts`` with ``followed`` and ``has_term``: whether a follow rule, or a term
+    rule, keeps the row."""
     cols = posts.columns
     flagged = join_dimension(posts.withColumn("_uid", F.col("user.id")), follow_ids(rules),
                              "_uid", "_fid", how="left", salt_cols=POSITION)
-    followed = F.col("_fid").isNotNull()
+    followed = F.col("_fid").isNotNull().alias("followed")
     terms = inline_terms(rules)
     if terms is not None:
         by_term = F.size(matching_term_ids(F.col("text"), terms)) > 0
-        return flagged.where(followed | by_term).select(*cols)
+        return flagged.select(*cols, followed, by_term.alias("has_term"))
     kept = term_hits_by_position(posts, rules).select(*POSITION).distinct() \
         .withColumn("_term", F.lit(True))
-    out = flagged.join(kept, POSITION, "left")
-    return out.where(followed | F.col("_term").isNotNull()).select(*cols)
+    return flagged.join(kept, POSITION, "left").select(*cols, followed, F.col("_term").isNotNull().alias("has_term"))
+
+
+def filter_feed(posts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Posts rows kept by any rule (all rows when there are no rules); copies kept."""
+    if rules.limit(1).count() == 0:
+        return posts
+    return flag_feed(posts, rules).where("followed or has_term").select(*posts.columns)
 
 
 def rule_hits(posts: DataFrame, rules: DataFrame) -> DataFrame:

@@ -3,9 +3,9 @@
 Both dimension tables of this domain -- customers and the keyword dictionary --
 grow with the data, so a join never broadcasts blindly:
 
-1. ``fits_broadcast`` counts the dimension's rows (at most ``limit + 1`` are
-   needed) and broadcasts it only under ``BROADCAST_MAX_ROWS``. Facts are then
-   never shuffled.
+1. ``fits_broadcast`` measures the dimension (reading at most ``limit + 1``
+   rows) and broadcasts it only under ``BROADCAST_MAX_ROWS`` rows and
+   ``BROADCAST_MAX_BYTES`` of content. Facts are then never shuffled.
 2. Otherwise the join shuffles. A single key can hold a large share of the
    facts (one author writes a tenth of all posts), so the hot keys are found
    first, in one pass with a frequent-items sketch that returns every key with
@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 
 # Largest dimension, in rows, that is shipped whole to every task.
 BROADCAST_MAX_ROWS = 2_000_000
+# And in bytes of its values as text.
+BROADCAST_MAX_BYTES = 256 << 20
 # A fact key with at least this share of the fact rows is salted.
 HOT_KEY_SHARE = 0.01
 # Number of salts a hot key is spread over.
@@ -36,9 +38,12 @@ SALT_BUCKETS = 64
 
 def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (default ``BROADCAST_MAX_ROWS``;
-    reads at most max_rows + 1)."""
+    reads at most max_rows + 1) and ``BROADCAST_MAX_BYTES``. Pass the columns that
+    the join will send."""
     max_rows = BROADCAST_MAX_ROWS if max_rows is None else max_rows
-    return df.limit(max_rows + 1).count() <= max_rows
+    width = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in df.columns), F.lit(0))
+    rows, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(width)).first()
+    return rows <= max_rows and (size or 0) <= BROADCAST_MAX_BYTES
 
 
 def hot_keys(facts: DataFrame, key: Column, share: float | None = None) -> list:

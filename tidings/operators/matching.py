@@ -64,10 +64,9 @@ def match_keywords(posts: DataFrame, dictionary: DataFrame, text_col: str = "twe
         return out.drop("_key", *keep)
     carry = POSITION + ([at] if at else [])
     thin = explode_words(posts, text_col, carry).withColumnRenamed("word", "keyword")
-    cond = thin["keyword"] == dic["_key"]
-    if extra is not None:
-        cond = cond & extra(thin, dic)
-    hits = thin.join(dic, cond).drop("_key", *keep, *([at] if at else []))
+    # A common word would go to one task, so hot words are salted.
+    hits = join_dimension(thin, dic, "keyword", "_key", broadcast_ok=False, extra=extra,
+                          salt_cols=POSITION + ["pos"]).drop("_key", *keep, *([at] if at else []))
     hits = hits.dropDuplicates(POSITION + ["pos"])
     return posts.join(hits, POSITION)
 

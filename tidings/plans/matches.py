@@ -68,8 +68,9 @@ def hot_authors(posts: DataFrame) -> list:
 
 
 def join_customers(valid: DataFrame, customers: DataFrame, hot: list | None = None,
-                   broadcast_ok: bool | None = None) -> DataFrame:
-    """Valid posts of live customers with ``customer`` (company as stored).
+                   broadcast_ok: bool | None = None, extra: list[str] | tuple = ()) -> DataFrame:
+    """Valid posts of live customers with ``customer`` (company as stored) and the
+    ``extra`` columns of the posts.
 
     ``hot`` lists authors to salt when the customer table is too large to
     broadcast; it is sketched from the posts when not given.
@@ -77,7 +78,7 @@ def join_customers(valid: DataFrame, customers: DataFrame, hot: list | None = No
     c = customers.select(F.col("key").alias("_ckey"), F.col("value").alias("customer"))
     if broadcast_ok is None:
         broadcast_ok = fits_broadcast(c)
-    return join_dimension(post_rows(valid), c, "user", "_ckey", broadcast_ok=broadcast_ok,
+    return join_dimension(post_rows(valid, extra), c, "user", "_ckey", broadcast_ok=broadcast_ok,
                           hot=hot, salt_cols=["log_partition", "log_offset"]).drop("_ckey")
 
 
@@ -90,7 +91,7 @@ def match_posts(posts: DataFrame, customers: DataFrame, keywords: DataFrame,
     consecutive words and ``keyword`` is the key as stored.
     """
     valid, rejects = split_valid(posts)
-    broadcast_ok = fits_broadcast(customers.select("key"))
+    broadcast_ok = fits_broadcast(customers.select("key", "value"))
     hot = None if broadcast_ok or posts.isStreaming else hot_authors(posts)
     pc = join_customers(valid, customers, hot=hot, broadcast_ok=broadcast_ok)
     dic = keywords.select("key", "topic")
@@ -170,8 +171,8 @@ def run_match_job(posts: DataFrame, customers: DataFrame, keywords: DataFrame,
     if on_invalid not in ("quarantine", "fail"):
         raise ValueError("on_invalid must be 'quarantine' or 'fail'")
     target = f"{out_dir}/records"
-    if on_invalid == "quarantine" and fits_broadcast(customers.select("key")) and \
-            fits_broadcast(keywords.select("key")):
+    if on_invalid == "quarantine" and fits_broadcast(customers.select("key", "value")) and \
+            fits_broadcast(keywords.select("key", "topic")):
         write_table(match_and_quarantine(posts, customers, keywords), target, mode="overwrite",
                     partition_by=["output"])
         return

@@ -11,6 +11,8 @@ from tidings.operators.matching import explode_words, match_keywords
 from tidings.operators.posts import project_posts as _project, split_valid, with_reason
 from tidings.plans import inputs, reference_sql as R
 from tidings.plans.matches import join_customers as _join_customers, live_customers, live_keywords
+from tidings.session import new_work_dir
+from tidings.sources.sinks import write_table
 
 
 def project_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,9 +21,14 @@ def project_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every post with the reason it is rejected (null when valid)."""
-    return with_reason(inputs.posts(spark, data_dir)).select(
+    """Split the posts into the outputs ``valid`` and ``rejects`` of one stored table,
+    and return every post with the reason it is rejected (null when valid)."""
+    checked = with_reason(inputs.posts(spark, data_dir)).select(
         F.col("id").alias("post_id"), "log_partition", "log_offset", "reason")
+    out = new_work_dir(spark, "validated-posts")
+    write_table(checked.withColumn("output", F.when(F.col("reason").isNull(), "valid").otherwise("rejects")), out,
+                partition_by=["output"])
+    return spark.read.schema(checked.schema).parquet(out).select(*checked.columns)
 
 
 def parse_post_times(spark: SparkSession, data_dir: str) -> DataFrame:

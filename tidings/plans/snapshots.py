@@ -1,7 +1,8 @@
 """Stored current tables maintained by merging changelog increments.
 
 The target is a parquet table ``(key, value, seq)`` in a folder; each merge
-writes a new version folder and never rewrites the previous one, so a failed
+writes a new version folder and never rewrites the previous one. A target that
+exists already is continued from its latest complete version, so a failed
 merge leaves the last good version in place and a repeated merge is harmless
 (records whose seq is not above the stored one are ignored). Deleted keys stay
 in the stored table as tombstones, so their seq is remembered; readers take
@@ -20,8 +21,7 @@ from tidings.operators import changelog as cl
 from tidings.plans import inputs, reference_sql as R
 from tidings.session import new_work_dir
 from tidings.sources.sinks import write_table
-
-TARGET_SCHEMA = "key string, value string, seq bigint"
+from tidings.streaming.tables import TARGET_SCHEMA, list_versions, read_version
 
 
 def seq_boundaries(changelog: DataFrame, increments: int) -> list[int]:
@@ -47,32 +47,31 @@ def merge_log_into(spark: SparkSession, changelog: DataFrame, target_dir: str,
     for b in bounds + [None]:
         ranges.append((lo, b))
         lo = b
-    version = f"{target_dir}/v0"
-    write_table(spark.createDataFrame([], TARGET_SCHEMA), version, mode="overwrite")
-    for i, (lo, hi) in enumerate(ranges, start=1):
+    stored = list_versions(spark, target_dir)
+    for i, (lo, hi) in enumerate(ranges, start=stored[-1] + 1 if stored else 0):
         part = log
         if lo is not None:
             part = part.where(F.col("seq") > F.lit(lo))
         if hi is not None:
             part = part.where(F.col("seq") <= F.lit(hi))
-        target = spark.read.schema(TARGET_SCHEMA).parquet(version)
-        merged = cl.merge_increment(target, part)
-        version = f"{target_dir}/v{i}"
+        merged = cl.merge_increment(read_version(spark, target_dir, before=i), part)
+        version = f"{target_dir}/version={i}"
         write_table(merged, version, mode="overwrite")
     return version
 
 
-def merge_customer_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current customer table maintained by merging changelog increments."""
+def merge_customer_snapshot(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """The current customer table maintained by merging changelog increments into
+    ``target_dir`` (default: a new folder)."""
     final = merge_log_into(spark, inputs.customer_log(spark, data_dir),
-                           new_work_dir(spark, "customer-snapshot"))
+                           target_dir or new_work_dir(spark, "customer-snapshot"))
     return cl.live(spark.read.schema(TARGET_SCHEMA).parquet(final))
 
 
-def merge_keyword_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current dictionary (lower-cased topics) maintained by merging increments."""
+def merge_keyword_snapshot(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """The current dictionary (lower-cased topics), maintained in the same way."""
     final = merge_log_into(spark, cl.lowercase_values(inputs.keyword_log(spark, data_dir)),
-                           new_work_dir(spark, "keyword-snapshot"))
+                           target_dir or new_work_dir(spark, "keyword-snapshot"))
     return cl.live(spark.read.schema(TARGET_SCHEMA).parquet(final)).withColumnRenamed("value", "topic")
 
 

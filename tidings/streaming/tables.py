@@ -21,7 +21,7 @@ TARGET_SCHEMA = "key string, value string, seq bigint"
 
 
 def list_versions(spark: SparkSession, root: str) -> list[int]:
-    """Version numbers present under ``root`` (folders named ``version=N``)."""
+    """Numbers of the complete versions under ``root`` (folders named ``version=N``)."""
     jvm = spark._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -30,7 +30,7 @@ def list_versions(spark: SparkSession, root: str) -> list[int]:
     out = []
     for st in fs.listStatus(path):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("version="):
+        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
             out.append(int(name.split("=", 1)[1]))
     return sorted(out)
 
