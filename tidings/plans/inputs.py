@@ -34,9 +34,10 @@ def keyword_log(spark: SparkSession, data_dir: str, streaming: bool = False,
     return read_changelog(in_utc(spark), table_path(data_dir, "keyword_log", streaming), streaming, options=options)
 
 
-def post_wire(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
+def post_wire(spark: SparkSession, data_dir: str, streaming: bool = False,
+              options: dict | None = None) -> DataFrame:
     return spread_scan(read_source(in_utc(spark), table_path(data_dir, "post_wire", streaming), schemas.WIRE,
-                                   streaming), "partition", "offset")
+                                   streaming, options=options), "partition", "offset")
 
 
 def upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,3 +107,22 @@ MATCH_COLUMNS = [f.name for f in MATCH.fields]
 
 # Matches with their post day, the partition column of the match table.
 MATCH_BY_DAY = StructType(MATCH.fields + [StructField("day", DateType())])
+
+# Value of a published match message; the time is in milliseconds since 1970 (UTC).
+MATCH_RECORD = StructType([
+    StructField("user", StringType()),
+    StructField("customer", StringType()),
+    StructField("tweet", StringType()),
+    StructField("topic", StringType()),
+    StructField("timestamp", LongType()),
+])
+
+# Raw post messages once decoded: the post, or the reason why there is none.
+LANDED = StructType([
+    StructField("post", POST),
+    StructField("partition", IntegerType()),
+    StructField("offset", LongType()),
+    StructField("timestamp", TimestampType()),
+    StructField("reason", StringType()),
+    StructField("decoded", BooleanType()),
+])

@@ -93,7 +93,7 @@ def land_post_records(wire: DataFrame, out_dir: str) -> None:
 
 def landed_posts(spark, out_dir: str) -> DataFrame:
     """Decoded posts of a landed table, in the post-log layout."""
-    t = spark.read.parquet(out_dir).where(F.col("decoded").cast("boolean"))
+    t = spark.read.schema(schemas.LANDED).parquet(out_dir).where("decoded")
     return t.select(*[F.col("post")[n].alias(n) for n in POST_FIELDS],
                     F.col("partition").alias("log_partition"), F.col("offset").alias("log_offset"),
                     F.col("timestamp").alias("log_time"))
@@ -101,7 +101,7 @@ def landed_posts(spark, out_dir: str) -> DataFrame:
 
 def landed_failures(spark, out_dir: str) -> DataFrame:
     """Failed messages of a landed table: partition, offset, timestamp, reason."""
-    return spark.read.parquet(out_dir).where(~F.col("decoded").cast("boolean")).select(
+    return spark.read.schema(schemas.LANDED).parquet(out_dir).where("not decoded").select(
         "partition", "offset", "timestamp", "reason")
 
 
@@ -130,6 +130,22 @@ def keyed_messages(matches: DataFrame) -> DataFrame:
                     F.unix_millis(F.col("timestamp")).alias("timestamp")).alias("value"))
 
 
+MESSAGE_SCHEMA = "key binary, value binary"
+
+
+def append_messages(messages: DataFrame, log: str, part: str) -> DataFrame:
+    """Add ``(key, value)`` messages to the log in folder ``log``, whatever it holds, and
+    give them back as written. Writing the same ``part`` again replaces it, so that a
+    writer that repeats its work after a failure leaves each message once."""
+    messages.select("key", "value").write.mode("overwrite").parquet(f"{log}/{part}")
+    return messages.sparkSession.read.schema(MESSAGE_SCHEMA).parquet(f"{log}/{part}")
+
+
+def read_messages(spark, log: str) -> DataFrame:
+    """All messages of a log folder, those in its sub-folders included."""
+    return spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true").parquet(log)
+
+
 # Payloads framed for a schema registry start with a magic byte and a 4-byte
 # schema id; the Avro body follows.
 REGISTRY_HEADER_BYTES = 5
