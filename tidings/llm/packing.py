@@ -53,11 +53,17 @@ class WordEncoder:
 
     def __call__(self, text: bytes) -> np.ndarray:
         words = SINGLE_STOP.sub(rb" \1", text).split()
-        new = [w for w in set(words) if w not in self.known and w not in self.known.older]
-        if new:
-            for word, ids in zip(new, self.encode(new)):
-                self.known.add(word, ids)
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
+        ids = list(map(self.known.get, words))
+        if None in ids:
+            gaps = [k for k, found in enumerate(ids) if found is None]
+            missing = {words[k]: self.known.older.get(words[k]) for k in gaps}
+            new = [w for w, found in missing.items() if found is None]
+            missing.update(zip(new, self.encode(new) if new else ()))
+            for word, found in missing.items():
+                self.known.add(word, found)
+            for k in gaps:
+                ids[k] = missing[words[k]]
+        return np.frombuffer(b"".join(ids), "<u4")
 
 
 @lru_cache(maxsize=2)
