@@ -25,6 +25,9 @@ def test_groups_match_plain_grouping(make_docs, odd_texts, table_bytes):
 
 
 def test_one_document_of_each_text_stays(make_docs, odd_texts):
-    docs = make_docs([(5, "a"), (5, "a"), (3, "a"), (None, "b"), (None, None), (7, "c")])
-    assert sorted((r.doc_id for r in drop_copies(docs).collect()), key=str) == [3, 7, None]
+    docs = make_docs([(5, "a"), (5, "a"), (3, "a"), (None, "b"), (None, None), (7, "c"), (7, "c"), (7, "d"), (None, "b")])
+    got = drop_copies(docs)
+    assert got.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in got.collect()), key=str) == [
+        (3, "a"), (7, "c"), (7, "d"), (None, "b"), (None, None)]
     assert drop_copies(make_docs([])).count() == 0

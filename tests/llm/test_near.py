@@ -48,6 +48,13 @@ def test_filter_and_odd_rows(make_docs):
     assert near_groups(make_docs([])).count() == 0
 
 
+def test_texts_that_share_an_id_are_judged_alone(make_docs):
+    text, other = (" ".join(f"{k}{i}" for i in range(100)) for k in "wv")
+    docs = make_docs([(4, text), (2, text + " end"), (4, other), (4, "x"), (3, other + " end")])
+    got = sorted((r.doc_id, r.text) for r in drop_near_copies(docs).collect())
+    assert got == [(2, text + " end"), (3, other + " end"), (4, "x")]
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (5, 5)], "a long, b long")
     got = {r.node: r.root for r in components(edges).collect()}

@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.llm.common import WHITE_SPACE, table
@@ -65,12 +65,15 @@ def _fold(whole_buckets: bool, limit: int):
     return run
 
 
+def _normal(text_col: str) -> Column:
+    return F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), WHITE_SPACE, " ")
+
+
 def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 table_bytes: int = TABLE_BYTES) -> DataFrame:
     """Per document: the id that stays for its text, the number of copies, whether
     this is the one that stays, and the SHA-256 of the normalised text."""
-    normal = F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), WHITE_SPACE, " ")
-    named = docs.select(F.col(id_col).cast("long").alias("doc"), normal.alias("content")) \
+    named = docs.select(F.col(id_col).cast("long").alias("doc"), _normal(text_col).alias("content")) \
         .withColumn("digest", F.unhex(F.sha2("content", 256)))
     schema = "digest binary, content binary, keep_id long, copies long"
     groups = (
@@ -87,10 +90,14 @@ def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One document for each text, with all its columns; of rows that repeat an
-    id, one stays."""
-    stay = equal_texts(docs, id_col, text_col).where("kept").select(F.col(id_col).alias("__id")).distinct()
-    return docs.join(stay, docs[id_col].eqNullSafe(stay["__id"]), "left_semi").dropDuplicates([id_col])
+    """One document for each text, with all its columns.
+
+    An id may be missing or stand for several texts, so rows are told apart by id and text.
+    """
+    key = lambda digest: F.concat_ws("/", digest, F.col(id_col).cast("long"))
+    stay = equal_texts(docs, id_col, text_col).where("kept").select(key("text_sha256").alias("__row")).distinct()
+    return docs.withColumn("__row", key(F.sha2(_normal(text_col), 256))).join(stay, "__row", "left_semi") \
+        .dropDuplicates(["__row"]).drop("__row")
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

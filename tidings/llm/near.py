@@ -173,9 +173,16 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
                      percent: int = 80) -> DataFrame:
-    """One document of each group, with all its columns."""
-    gone = near_groups(docs, id_col, text_col, size, percent).where("not kept").select(F.col(id_col).alias("__id"))
-    return docs.join(gone, docs[id_col] == gone["__id"], "left_anti")
+    """The document with the smallest id of each group, with all its columns.
+
+    Different texts may share an id, so rows are grouped by a hash of id and text.
+    """
+    keyed = docs.withColumn("__row", F.when(F.col(id_col).isNotNull(), F.xxhash64(id_col, text_col)))
+    rows = near_groups(keyed, "__row", text_col, size, percent).where("__row is not null").select("__row", "component_id")
+    named = stored(docs.sparkSession, keyed.select("__row", F.col(id_col).alias("__id")).distinct().join(
+        rows.distinct(), "__row"), "near-rows")
+    stay = named.groupBy("component_id").agg(F.min(F.struct("__id", "__row")).alias("first")).select("first.__row")
+    return keyed.join(named.join(stay, "__row", "left_anti"), "__row", "left_anti").select(docs.columns)
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
