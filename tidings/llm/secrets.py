@@ -1,9 +1,10 @@
 """Secrets in texts, judged by who else has them.
 
 Patterns find candidates in every text. The SHA-256 of each candidate's value is
-counted over the whole corpus by distinct repositories and owners: a value that
-many owners have is an example copied from a manual, one that a single owner has
-and that doesn't look like a placeholder is probably a live credential.
+counted over the whole corpus by distinct repositories and owners: a value that many
+owners have in many repositories is an example copied from a manual. Any other that
+doesn't look like a placeholder is probably a live credential, also when a few others
+quote or mirror it.
 
 Everything runs in built-in functions. Counts are combined before the shuffle, so a
 value found in a third of all documents is no heavier than others, and only texts
@@ -30,6 +31,8 @@ OWNED = ("owned", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])(?=[0-9_-]*[A-Za-z])[A
 KINDS = (*BASE, OWNED)
 PLACEHOLDER = r"(?i)example|sample|dummy|changeme|placeholder|your[_-]|(.)\1{5}"
 REDACTED = "[secret]"
+#: Owners and repositories that must have a value before it counts as a copied example.
+MANY = 5
 
 
 def _matches(order: int, pattern: str, group: int, least: int) -> Column:
@@ -45,7 +48,7 @@ def _matches(order: int, pattern: str, group: int, least: int) -> Column:
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repo_col: str = "source",
-                 owner_col: str = "source", max_owners: int = 1) -> DataFrame:
+                 owner_col: str = "source", many: int = MANY) -> DataFrame:
     """Per row of ``docs``: its id, ``text_key`` (hash of the text) and ``spans``, an
     array of (start, kind, end, repos, owners, live) in order."""
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -79,7 +82,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     unnamed = F.lit("")
     owners = found.groupBy("digest").agg(F.count_distinct(F.coalesce("repo", unnamed)).alias("repos"),
                                          F.count_distinct(F.coalesce("owner", unnamed)).alias("owners"))
-    judged = found.join(owners, "digest").withColumn("live", F.col("plausible") & (F.col("owners") <= max_owners))
+    judged = found.join(owners, "digest").withColumn("live", F.col("plausible") & (F.least("owners", "repos") < many))
     spans = judged.where(base | F.col("live")).groupBy("row").agg(F.array_sort(F.collect_list(
         F.struct("start", "kind", "end", "repos", "owners", "live"))).alias("spans"))
     none = F.array().cast(spans.schema["spans"].dataType)
@@ -89,9 +92,9 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repo_col: str = "source",
-                   owner_col: str = "source", max_owners: int = 1, mark: str = REDACTED) -> DataFrame:
+                   owner_col: str = "source", many: int = MANY, mark: str = REDACTED) -> DataFrame:
     """``docs`` with ``mark`` in place of every credential that looks live."""
-    live = find_secrets(docs, id_col, text_col, repo_col, owner_col, max_owners).select(
+    live = find_secrets(docs, id_col, text_col, repo_col, owner_col, many).select(
         F.col(id_col).alias("__id"), F.col("text_key").alias("__key"),
         F.filter("spans", lambda s: s.live).alias("__spans")).where(F.size("__spans") > 0).distinct()
     text, spans = F.coalesce(F.col(text_col), F.lit("")), F.col("__spans")
