@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 # Width of a per-key seq range when ordering a key's records (2**16 seq values).
 SEQ_CHUNK_BITS = 16
+# Records of a key beyond which each gets a number of its own (``slot``) to be joined by.
+UNNUMBERED = 64
 
 
 def _keyed(changelog: DataFrame) -> DataFrame:
@@ -58,8 +60,10 @@ def as_of(changelog: DataFrame, instant) -> DataFrame:
 
 
 def _ordered_neighbours(changelog: DataFrame) -> DataFrame:
-    """Per record: ``next_ts`` (ts of the key's next record in seq order) and
-    ``later_min_ts`` (smallest ts among the key's records with a higher seq).
+    """Per record: ``next_ts`` (ts of the key's next record in seq order),
+    ``later_min_ts`` (smallest ts among the key's records with a higher seq) and
+    ``slot`` (the record's number within its key from 1, or 0 for a key with at most
+    ``UNNUMBERED`` records).
 
     Two-level scan: a window inside each (key, seq range), then a window over
     the per-range summaries of each key, which are few.
@@ -69,18 +73,23 @@ def _ordered_neighbours(changelog: DataFrame) -> DataFrame:
     w_in = Window.partitionBy("key", "_chunk").orderBy("seq")
     rows = rows.withColumn("_next_in", F.lead("ts").over(w_in)) \
         .withColumn("_later_in", F.min("ts").over(
-            w_in.rowsBetween(1, Window.unboundedFollowing)))
+            w_in.rowsBetween(1, Window.unboundedFollowing))) \
+        .withColumn("_number", F.row_number().over(w_in))
     chunks = rows.groupBy("key", "_chunk").agg(
-        F.min_by("ts", "seq").alias("_first_ts"), F.min("ts").alias("_min_ts"))
+        F.min_by("ts", "seq").alias("_first_ts"), F.min("ts").alias("_min_ts"),
+        F.count(F.lit(1)).alias("_size"))
     w_ch = Window.partitionBy("key").orderBy("_chunk")
     chunks = chunks.select(
         "key", "_chunk",
         F.lead("_first_ts").over(w_ch).alias("_next_ch"),
-        F.min("_min_ts").over(w_ch.rowsBetween(1, Window.unboundedFollowing)).alias("_later_ch"))
+        F.min("_min_ts").over(w_ch.rowsBetween(1, Window.unboundedFollowing)).alias("_later_ch"),
+        F.coalesce(F.sum("_size").over(w_ch.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.sum("_size").over(w_ch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_all"))
     return rows.join(chunks, ["key", "_chunk"]).select(
         "key", "value", "seq", "ts",
         F.coalesce("_next_in", "_next_ch").alias("next_ts"),
-        F.least("_later_in", "_later_ch").alias("later_min_ts"))
+        F.least("_later_in", "_later_ch").alias("later_min_ts"),
+        F.when(F.col("_all") > UNNUMBERED, F.col("_before") + F.col("_number")).otherwise(F.lit(0)).alias("slot"))
 
 
 def history(changelog: DataFrame) -> DataFrame:
@@ -106,13 +115,15 @@ def winner_intervals(changelog: DataFrame) -> DataFrame:
     the smallest ts of any later-seq record of the key. Records that never
     win (a later-seq record has an earlier or equal ts) and deletes are
     dropped. A key's intervals never overlap, so an equi-join on the key plus
-    the interval test finds at most one row per lookup.
+    the interval test finds at most one row per lookup. ``slot`` numbers the records of
+    keys that have many, in the order of their ``valid_from``, so that a lookup can find
+    its record without testing all of them (``operators.asof``).
     """
     n = _ordered_neighbours(changelog)
     return n.where(F.col("value").isNotNull() & (
         F.col("later_min_ts").isNull() | (F.col("ts") < F.col("later_min_ts")))
     ).select("key", "value", "seq", F.col("ts").alias("valid_from"),
-             F.col("later_min_ts").alias("valid_to"))
+             F.col("later_min_ts").alias("valid_to"), "slot")
 
 
 def increment_changes(increment: DataFrame) -> DataFrame:

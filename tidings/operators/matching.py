@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidings.functions import words
+from tidings.operators.asof import join_intervals
 from tidings.operators.joins import fits_broadcast, join_dimension
 
 POSITION = ["log_partition", "log_offset"]
@@ -31,13 +32,6 @@ def explode_words(df: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
         .select(*keep, (F.col("_p") + 1).alias("pos"), "word")
 
 
-def _in_interval(at: str):
-    def cond(facts: DataFrame, dim: DataFrame):
-        t = facts[at]
-        return (dim["valid_from"] <= t) & (dim["valid_to"].isNull() | (t < dim["valid_to"]))
-    return cond
-
-
 def match_keywords(posts: DataFrame, dictionary: DataFrame, text_col: str = "tweet",
                    broadcast_ok: bool | None = None, at: str | None = None) -> DataFrame:
     """Join each word occurrence of ``posts`` to ``dictionary(key, topic)``.
@@ -47,30 +41,34 @@ def match_keywords(posts: DataFrame, dictionary: DataFrame, text_col: str = "twe
     word) and ``topic``.
 
     With ``at`` (a time column of ``posts``) the dictionary is a history with
-    ``valid_from``/``valid_to`` (see ``operators.changelog.winner_intervals``)
+    ``valid_from``/``valid_to``/``slot`` (see ``operators.changelog.winner_intervals``)
     and each word sees the entry valid at that time.
     """
     if broadcast_ok is None:
         broadcast_ok = fits_broadcast(dictionary)
-    extra = _in_interval(at) if at else None
-    keep = ["valid_from", "valid_to"] if at else []
+    keep = ["valid_from", "valid_to", "slot"] if at else []
     dic = dictionary.select(F.col("key").alias("_key"), F.col("topic"), *keep)
     cols = posts.columns
     if broadcast_ok or posts.isStreaming:
         # A stream keeps the text with each word: the thin form's per-position
         # reduction would become unbounded streaming state.
         w = explode_words(posts, text_col, cols).withColumnRenamed("word", "keyword")
-        out = join_dimension(w, dic, "keyword", "_key", broadcast_ok=broadcast_ok, extra=extra)
-        return out.drop("_key", *keep)
+        return _look_up(w, dic, at, broadcast_ok=broadcast_ok).drop("_key")
     carry = POSITION + ([at] if at else [])
     thin = explode_words(posts, text_col, carry).withColumnRenamed("word", "keyword")
     # A common word would go to one task, so hot words are salted.
-    hits = join_dimension(thin, dic, "keyword", "_key", broadcast_ok=False, extra=extra,
-                          salt_cols=POSITION + ["pos"]).drop("_key", *keep, *([at] if at else []))
+    hits = _look_up(thin, dic, at, broadcast_ok=False, salt_cols=POSITION + ["pos"]).drop(
+        "_key", *([at] if at else []))
     hits = hits.dropDuplicates(POSITION + ["pos"])
     return posts.join(hits, POSITION)
 
 
+def _look_up(words_: DataFrame, dictionary: DataFrame, at: str | None, **join) -> DataFrame:
+    if at:
+        return join_intervals(words_, dictionary, "keyword", "_key", at, **join)
+    return join_dimension(words_, dictionary, "keyword", "_key", **join)
+
+
 def phrase_dictionary(dictionary: DataFrame) -> DataFrame:
     """Dictionary keys split into their own words, case kept; keys with no word dropped."""
     return dictionary.select("key", "topic", words(F.col("key"), lower=False).alias("key_words")) \
