@@ -95,4 +95,4 @@ def test_loads_and_merges_continue_their_targets(spark, small_dir):
     kind = "key string, value string, seq long, ts timestamp"
     merge_log_into(spark, spark.createDataFrame([("ada", "Acme", 1, None), ("bo", "Bolt", 2, None)], kind), table)
     last = merge_log_into(spark, spark.createDataFrame([("cy", "Cog", 3, None), ("bo", None, 4, None)], kind), table)
-    assert sorted(r.key for r in spark.read.parquet(last).where("value is not null").collect()) == ["ada", "cy"]
+    assert sorted(r.key for r in last.where("value is not null").collect()) == ["ada", "cy"]

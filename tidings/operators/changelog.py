@@ -59,8 +59,8 @@ def as_of(changelog: DataFrame, instant) -> DataFrame:
     return changelog.where(F.col("ts") <= t)
 
 
-def _ordered_neighbours(changelog: DataFrame) -> DataFrame:
-    """Per record: ``next_ts`` (ts of the key's next record in seq order),
+def ordered_records(changelog: DataFrame) -> DataFrame:
+    """The distinct records of non-null keys with their neighbours: ``next_ts`` (ts of the key's next record in seq order),
     ``later_min_ts`` (smallest ts among the key's records with a higher seq) and
     ``slot`` (the record's number within its key from 1, or 0 for a key with at most
     ``UNNUMBERED`` records).
@@ -100,7 +100,7 @@ def history(changelog: DataFrame) -> DataFrame:
     is the last). Clock skew can make ``valid_to`` earlier than
     ``valid_from``; it is kept as is.
     """
-    n = _ordered_neighbours(changelog)
+    n = ordered_records(changelog)
     return n.where(F.col("value").isNotNull()).select(
         "key", "value", "seq", F.col("ts").alias("valid_from"),
         F.col("next_ts").alias("valid_to"))
@@ -119,16 +119,21 @@ def winner_intervals(changelog: DataFrame) -> DataFrame:
     keys that have many, in the order of their ``valid_from``, so that a lookup can find
     its record without testing all of them (``operators.asof``).
     """
-    n = _ordered_neighbours(changelog)
-    return n.where(F.col("value").isNotNull() & (
+    return winners(ordered_records(changelog))
+
+
+def winners(records: DataFrame) -> DataFrame:
+    """``winner_intervals`` from the ``ordered_records`` of a changelog."""
+    return records.where(F.col("value").isNotNull() & (
         F.col("later_min_ts").isNull() | (F.col("ts") < F.col("later_min_ts")))
     ).select("key", "value", "seq", F.col("ts").alias("valid_from"),
              F.col("later_min_ts").alias("valid_to"), "slot")
 
 
 def increment_changes(increment: DataFrame) -> DataFrame:
-    """Last record per key within one increment, tombstones kept."""
-    return compact(increment).select("key", "value", "seq")
+    """Last record ``(key, value, seq)`` per key within one increment, tombstones kept."""
+    last = F.max_by(F.struct("value", "seq"), F.col("seq"))
+    return _keyed(increment).groupBy("key").agg(last.alias("r")).select("key", "r.value", "r.seq")
 
 
 def merge_increment(target: DataFrame, increment: DataFrame) -> DataFrame:

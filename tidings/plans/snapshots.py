@@ -1,9 +1,9 @@
 """Stored current tables maintained by merging changelog increments.
 
-The target is a parquet table ``(key, value, seq)`` in a folder; each merge
-writes a new version folder and never rewrites the previous one. A target that
-exists already is continued from its latest complete version, so a failed
-merge leaves the last good version in place and a repeated merge is harmless
+The target is a table ``(key, value, seq)`` in buckets by key (``sources.keyed``); a merge
+writes the buckets of its keys anew and leaves the others. A target that exists already is
+continued from its latest complete version, so a failed merge leaves the last good version
+in place and a repeated merge is harmless
 (records whose seq is not above the stored one are ignored). Deleted keys stay
 in the stored table as tombstones, so their seq is remembered; readers take
 the visible rows.
@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from tidings.operators import changelog as cl
 from tidings.plans import inputs, reference_sql as R
 from tidings.session import new_work_dir
-from tidings.sources.sinks import write_table
-from tidings.streaming.tables import TARGET_SCHEMA, list_versions, read_version
+from tidings.streaming.tables import current_table
 
 
 def seq_boundaries(changelog: DataFrame, increments: int) -> list[int]:
@@ -36,28 +35,23 @@ def seq_boundaries(changelog: DataFrame, increments: int) -> list[int]:
 
 
 def merge_log_into(spark: SparkSession, changelog: DataFrame, target_dir: str,
-                   increments: int = 4) -> str:
-    """Merge the changelog into a stored table, increment by increment.
-
-    Returns the folder of the final version.
-    """
+                   increments: int = 4) -> DataFrame:
+    """Merge the changelog into a stored table, increment by increment, and read it."""
     log = changelog.where(F.col("key").isNotNull())
     bounds = seq_boundaries(log, increments)
     ranges, lo = [], None
     for b in bounds + [None]:
         ranges.append((lo, b))
         lo = b
-    stored = list_versions(spark, target_dir)
-    for i, (lo, hi) in enumerate(ranges, start=stored[-1] + 1 if stored else 0):
+    target = current_table(spark, target_dir)
+    for i, (lo, hi) in enumerate(ranges, start=max(target.versions(), default=-1) + 1):
         part = log
         if lo is not None:
             part = part.where(F.col("seq") > F.lit(lo))
         if hi is not None:
             part = part.where(F.col("seq") <= F.lit(hi))
-        merged = cl.merge_increment(read_version(spark, target_dir, before=i), part)
-        version = f"{target_dir}/version={i}"
-        write_table(merged, version, mode="overwrite")
-    return version
+        target.update(i, cl.increment_changes(part), cl.merge_increment)
+    return target.read()
 
 
 def merge_customer_snapshot(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -65,14 +59,14 @@ def merge_customer_snapshot(spark: SparkSession, data_dir: str, target_dir: str
     ``target_dir`` (default: a new folder)."""
     final = merge_log_into(spark, inputs.customer_log(spark, data_dir),
                            target_dir or new_work_dir(spark, "customer-snapshot"))
-    return cl.live(spark.read.schema(TARGET_SCHEMA).parquet(final))
+    return cl.live(final)
 
 
 def merge_keyword_snapshot(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """The current dictionary (lower-cased topics), maintained in the same way."""
     final = merge_log_into(spark, cl.lowercase_values(inputs.keyword_log(spark, data_dir)),
                            target_dir or new_work_dir(spark, "keyword-snapshot"))
-    return cl.live(spark.read.schema(TARGET_SCHEMA).parquet(final)).withColumnRenamed("value", "topic")
+    return cl.live(final).withColumnRenamed("value", "topic")
 
 
 MERGE_CUSTOMER_SNAPSHOT_SQL = f"SELECT key, value, seq FROM {R.LIVE_CUSTOMERS}"

@@ -23,7 +23,7 @@ from tidings.session import new_work_dir
 from tidings.sources.sinks import write_table
 from tidings.sources.wire import (append_messages, decode_records, keyed_messages, land_post_records,
                                   landed_posts, read_messages)
-from tidings.streaming.live import LiveTable
+from tidings.streaming.live import LiveTable, company_intervals, topic_intervals
 from tidings.streaming.runner import DEFAULT_TRIGGER, batch_folder, finish, limit_options
 
 
@@ -49,7 +49,8 @@ def start_match_service(spark: SparkSession, messages: DataFrame, customer_log:
         posts = landed_posts(spark, landed)
         _, invalid = split_valid(posts)
         write_table(reject_rows(invalid), batch_folder(f"{job_dir}/rejects", batch_id), mode="overwrite")
-        matches = match_posts_at(posts, None, None, "log_time", customers.current(), keywords.current())
+        matches = match_posts_at(posts, None, None, "log_time", company_intervals(customers.intervals()),
+                                 topic_intervals(keywords.intervals()))
         append_messages(keyed_messages(matches), log, f"{writer}-{batch_id}")
 
     return (messages.writeStream.foreachBatch(run_batch).option("checkpointLocation", f"{job_dir}/checkpoint")

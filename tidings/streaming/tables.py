@@ -1,10 +1,10 @@
 """Keeping the current customer table up to date from its changelog stream.
 
-Each micro-batch is merged into a stored table version (``version=N`` for
-batch N) with ``operators.changelog.merge_increment``: a change applies only if
-its seq is above the stored seq of its key, deletes leave a tombstone that
-remembers the seq. A replayed batch rewrites its own version from the previous
-one, so restarts are harmless.
+Each micro-batch is merged into the stored table (``sources.keyed``), which rewrites only
+the buckets of its keys, with ``operators.changelog.merge_increment``: a change applies
+only if its seq is above the stored seq of its key, deletes leave a tombstone that
+remembers the seq. A replayed batch writes its own version again from the previous one, so
+restarts are harmless.
 """
 
 from __future__ import annotations
@@ -14,43 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from tidings.operators import changelog as cl
 from tidings.plans import inputs, reference_sql as R
 from tidings.session import new_work_dir
-from tidings.sources.sinks import write_table
+from tidings.sources.keyed import KeyedTable
 from tidings.streaming.runner import DEFAULT_TRIGGER, finish, limit_options
 
 TARGET_SCHEMA = "key string, value string, seq bigint"
 
 
-def list_versions(spark: SparkSession, root: str) -> list[int]:
-    """Numbers of the complete versions under ``root`` (folders named ``version=N``)."""
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
-def read_version(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
-    """The latest stored version (below ``before`` if given), or an empty table."""
-    versions = [v for v in list_versions(spark, root) if before is None or v < before]
-    if not versions:
-        return spark.createDataFrame([], TARGET_SCHEMA)
-    return spark.read.schema(TARGET_SCHEMA).parquet(f"{root}/version={versions[-1]}")
+def current_table(spark: SparkSession, root: str) -> KeyedTable:
+    """The stored current table of a changelog, deletes kept, under ``root``."""
+    return KeyedTable(spark, root, TARGET_SCHEMA)
 
 
 def start_snapshot_stream(spark: SparkSession, changelog: DataFrame, job_dir: str,
                           trigger: dict | None = None):
-    root = f"{job_dir}/snapshot"
+    table = current_table(spark, f"{job_dir}/snapshot")
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        target = read_version(spark, root, before=batch_id)
-        merged = cl.merge_increment(target, batch)
-        write_table(merged, f"{root}/version={batch_id}", mode="overwrite")
+        table.update(batch_id, cl.increment_changes(batch), cl.merge_increment)
 
     return (changelog.writeStream.foreachBatch(run_batch)
             .option("checkpointLocation", f"{job_dir}/checkpoint")
@@ -64,7 +44,7 @@ def customer_snapshot_stream(spark: SparkSession, data_dir: str, job_dir: str |
     log = inputs.customer_log(spark, data_dir, streaming=True,
                               options=limit_options(max_files_per_trigger))
     finish(start_snapshot_stream(spark, log, job_dir))
-    return cl.live(read_version(spark, f"{job_dir}/snapshot"))
+    return cl.live(current_table(spark, f"{job_dir}/snapshot").read())
 
 
 CUSTOMER_SNAPSHOT_STREAM_SQL = f"SELECT key, value, seq FROM {R.LIVE_CUSTOMERS}"
