@@ -1,17 +1,113 @@
-"""Avro payloads need the spark-avro package; skipped when it is not on the classpath."""
+"""Avro messages: known bytes, round trips, corrupt payloads and the conversion of JSON posts."""
+
+import json
+import struct
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tidings.sources.wire import avro_available, decode_avro, encode_avro
+from tidings import schemas
+from tidings.plans.avro import STRICT_POST_AVRO, convert_messages, match_avro_messages
+from tidings.plans.matches import read_output
+from tidings.session import new_work_dir
+from tidings.sources.avro import avro_schema_of, from_bytes, to_bytes
+from tidings.sources.wire import POST_AVRO, decode_avro, encode_avro, landed_failures, read_messages
 
 SCHEMA = '{"type":"record","name":"M","fields":[{"name":"user","type":"string"},{"name":"n","type":"long"}]}'
+ALL_TYPES = json.dumps({"type": "record", "name": "R", "fields": [
+    {"name": "b", "type": "boolean"}, {"name": "i", "type": "int"}, {"name": "l", "type": ["long", "null"]},
+    {"name": "f", "type": "double"}, {"name": "s", "type": ["null", "string"]}, {"name": "x", "type": "bytes"},
+    {"name": "e", "type": {"type": "enum", "name": "E", "symbols": ["A", "B"]}}, {"name": "e2", "type": "E"},
+    {"name": "a", "type": {"type": "array", "items": ["null", "int"]}},
+    {"name": "m", "type": {"type": "map", "values": "long"}},
+    {"name": "next", "type": ["null", "R"]}]})
 
 
 def test_avro_round_trip_with_registry_header(spark):
-    if not avro_available(spark):
-        pytest.skip("spark-avro is not on the classpath")
     df = spark.createDataFrame([("ada", 1), ("bo", 2)], "user string, n long")
     enc = df.select(encode_avro(F.struct("user", "n"), SCHEMA, schema_id=7).alias("value"))
+    assert sorted(bytes(r.value) for r in enc.collect()) == [b"\0\0\0\0\x07\x04bo\x04", b"\0\0\0\0\x07\x06ada\x02"]
     back = enc.select(decode_avro(F.col("value"), SCHEMA).alias("r")).select("r.*")
     assert sorted(map(tuple, back.collect())) == [("ada", 1), ("bo", 2)]
+
+
+@pytest.mark.parametrize("n,coded", [(0, b"\0"), (-1, b"\x01"), (1, b"\x02"), (-64, b"\x7f"), (64, b"\x80\x01"),
+                                     ((1 << 63) - 1, b"\xfe" + b"\xff" * 8 + b"\x01"), (-(1 << 63), b"\xff" * 9 + b"\x01")])
+def test_numbers_have_their_known_bytes(n, coded):
+    assert to_bytes(n, '"long"') == coded and from_bytes(coded, '"long"') == n
+
+
+values = st.fixed_dictionaries({
+    "b": st.booleans(), "i": st.integers(-(1 << 31), (1 << 31) - 1), "l": st.none() | st.integers(-(1 << 63), (1 << 63) - 1),
+    "f": st.floats(allow_nan=False), "s": st.none() | st.text(), "x": st.binary(), "e": st.sampled_from("AB"),
+    "e2": st.sampled_from("AB"), "a": st.lists(st.none() | st.integers(-9, 9)),
+    "m": st.lists(st.tuples(st.text(), st.integers(-9, 9)))})
+
+
+@given(values, values)
+def test_every_type_survives(first, second):
+    value = {**first, "next": {**second, "next": None}}
+    coded = to_bytes(value, ALL_TYPES)
+    assert from_bytes(coded, ALL_TYPES) == value
+    assert all(from_bytes(coded[:cut], ALL_TYPES) is None for cut in range(len(coded)))
+    assert from_bytes(coded + b"\0", ALL_TYPES) is None
+
+
+def test_blocks_with_their_size_are_read():
+    assert from_bytes(b"\x03\x04\x02\x04\x02\x06\x00", '{"type":"array","items":"long"}') == [1, 2, 3]
+
+
+@pytest.mark.parametrize("value", [{"user": "a"}, {"user": "a", "n": None}, {"user": "a", "n": 1.0}, {"user": 5, "n": 1},
+                                   {"user": "a", "n": True}, {"user": "a", "n": 1 << 63}, {"user": "\ud800", "n": 1}, [], None])
+def test_values_of_another_type_do_not_fit(value):
+    assert to_bytes(value, SCHEMA) is None
+
+
+USER = {"id": 7, "verified": False, "friends_count": 1, "followers_count": 2, "statuses_count": 3, "screen_name": "ada"}
+POST = {"id": 5, "user": USER, "text": "häh", "is_retweet": True, "entities": {"hashtags": [{"text": "x"}]}, "more": 1}
+
+
+def test_json_posts_become_avro_or_are_put_aside(spark):
+    """Made-up messages, most of them broken in one way."""
+    cases = [(POST, None), ({**POST, "is_retweet": None}, "no_fit"), ({**POST, "text": 5}, "no_fit"),
+             ({**POST, "user": {**USER, "friends_count": 1 << 31}}, "no_fit"), ({**POST, "id": "5"}, "bad_id"),
+             ({**POST, "entities": {"user_mentions": [{"name": "x"}]}}, "no_fit"),
+             ({**POST, "entities": {"hashtags": [None]}}, "no_fit"), ([1], "not_object")]
+    rows = [(None, json.dumps(v).encode(), 1, i, None) for i, (v, _) in enumerate(cases)] + [(None, None, 1, 90, None)]
+    wire = spark.createDataFrame(rows + rows[:2], "key binary, value binary, partition int, offset long, timestamp timestamp")
+    out = new_work_dir(spark, "converted")
+    got = {r.offset: r for r in convert_messages(wire, out, schema_id=258).collect()}
+    assert {i: r.reason for i, r in got.items()} == {**{i: why for i, (_, why) in enumerate(cases)}, 90: "null_value"}
+    body = (b"\x0a" + b"\0" + b"\x0e" + b"\0" + b"\x02\x06ada" + b"\0" + b"\0" + b"\x02\x04\x06"
+            + b"\x02\x08h\xc3\xa4h" + b"\0" + b"\x01" + b"\x02\x02\x02\x02x\0" + b"\0\0\0")
+    assert bytes(got[0].value) == struct.pack(">bI", 0, 258) + body
+    assert read_messages(spark, f"{out}/converted=true").count() == 1
+    assert from_bytes(body, STRICT_POST_AVRO)["user"]["screen_name"] == "ada"
+
+
+def test_avro_posts_are_matched_and_bad_ones_put_aside(spark):
+    def message(i, **fields):
+        post = {"id": i, "created_at": "2026-03-01T10:00:00.123Z", "user": {**USER, "name": None, "location": None},
+                "text": "Solar! solar", "lang": None, "is_retweet": None, "entities": None, **fields}
+        return b"\0\0\0\0\x01" + to_bytes(post, POST_AVRO)
+
+    values = [message(1), message(1), message(2, created_at=None), b"\x01" + message(3)[1:], message(4)[:-1], None, b"\0"]
+    messages = spark.createDataFrame([(v, 0, i, None) for i, v in enumerate(values)],
+                                     "value binary, partition int, offset long, timestamp timestamp")
+    tables = [spark.createDataFrame(rows, schemas.CHANGELOG) for rows in
+              ([("ada", "Acme", 1, None)], [("solar", "Energy", 1, None)])]
+    job = new_work_dir(spark, "avro")
+    got = [(bytes(r.key), bytes(r.value)) for r in match_avro_messages(messages, *tables, job, schema_id=9).collect()]
+    when = to_bytes(1772359200123, '"long"')
+    assert got == [(b"solar", b"\0\0\0\0\x09\x06ada\x08Acme\x18Solar! solar\x0cenergy" + when)] * 4
+    assert [(r.post_id, r.reason) for r in read_output(spark, job, "rejects").collect()] == [(2, "null_created_at")]
+    assert {r.offset: r.reason for r in landed_failures(spark, f"{job}/landed").collect()} == {
+        3: "not_framed", 4: "bad_record", 5: "null_value", 6: "not_framed"}
+
+
+def test_schema_of_a_spark_type():
+    kind = json.loads(avro_schema_of(schemas.required(schemas.MATCH_RECORD), "match"))
+    assert [(f["name"], f["type"]) for f in kind["fields"]] == [
+        ("user", "string"), ("customer", "string"), ("tweet", "string"), ("topic", "string"), ("timestamp", "long")]

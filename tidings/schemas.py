@@ -126,3 +126,19 @@ LANDED = StructType([
     StructField("reason", StringType()),
     StructField("decoded", BooleanType()),
 ])
+
+
+def required(kind: StructType, but: frozenset[str] = frozenset()) -> StructType:
+    """``kind`` with no field or list element null, except for the fields named in ``but``."""
+    def inside(t):
+        if isinstance(t, ArrayType):
+            return ArrayType(inside(t.elementType), False)
+        return required(t, but) if isinstance(t, StructType) else t
+
+    return StructType([StructField(f.name, inside(f.dataType), f.name in but) for f in kind.fields])
+
+
+# Posts as their consumers read them: texts and lists may be missing, all else is there.
+STRICT_POST = required(POST, frozenset(
+    ["created_at", "name", "screen_name", "location", "text", "lang", "hashtags", "media", "urls", "user_mentions",
+     "display_url", "expanded_url", "type", "url"]))

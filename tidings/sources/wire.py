@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tidings import schemas
+from tidings.schemas import required
+from tidings.sources import avro
 
 # Parsing only the id, with a corrupt-record column, tells a JSON integer apart
 # from a string, a float or a number too large for a long.
@@ -21,6 +23,10 @@ _ID_PROBE = StructType([StructField("id", LongType()),
 _JSON_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
 
 POST_FIELDS = [f.name for f in schemas.POST.fields]
+# Avro schema of post messages in which every field and list element may be null.
+POST_AVRO = avro.avro_schema_of(schemas.POST, "post")
+# Avro schema of match messages.
+MATCH_AVRO = avro.avro_schema_of(required(schemas.MATCH_RECORD), "match")
 
 
 def is_one_object(text: Column) -> Column:
@@ -75,6 +81,24 @@ def decode_post_records(wire: DataFrame) -> tuple[DataFrame, DataFrame]:
     return decoded, failures
 
 
+def avro_reason(value: Column, post: Column) -> Column:
+    """Why an Avro payload didn't become ``post``, or null when it did: ``null_value``,
+    ``not_framed`` (no registry header) or ``bad_record``."""
+    return (F.when(value.isNull(), F.lit("null_value"))
+            .when((F.octet_length(value) < REGISTRY_HEADER_BYTES) | (F.substring(value, 1, 1) != F.lit(b"\0")),
+                  F.lit("not_framed"))
+            .when(post.isNull(), F.lit("bad_record")))
+
+
+def land_avro_records(wire: DataFrame, out_dir: str, avro_schema: str = POST_AVRO) -> None:
+    """``land_post_records`` for Avro messages behind a registry header."""
+    rows = wire.withColumn("post", decode_avro(F.col("value"), avro_schema)).withColumn(
+        "reason", avro_reason(F.col("value"), F.col("post")))
+    rows.select(F.when(F.col("reason").isNull(), F.col("post")).alias("post"), "partition", "offset", "timestamp",
+                "reason", F.col("reason").isNull().alias("decoded")).write.mode("overwrite").partitionBy(
+        "decoded").parquet(out_dir)
+
+
 def land_post_records(wire: DataFrame, out_dir: str) -> None:
     """Decode raw post messages once and store the result under ``out_dir``.
 
@@ -130,6 +154,13 @@ def keyed_messages(matches: DataFrame) -> DataFrame:
                     F.unix_millis(F.col("timestamp")).alias("timestamp")).alias("value"))
 
 
+def avro_messages(matches: DataFrame, schema_id: int = 1) -> DataFrame:
+    """``keyed_messages`` with the five fields as an Avro record behind a registry header."""
+    record = F.struct("user", "customer", "tweet", "topic", F.unix_millis("timestamp").alias("timestamp"))
+    return matches.select(F.col("keyword").cast("binary").alias("key"),
+                          encode_avro(record, MATCH_AVRO, schema_id).alias("value"))
+
+
 MESSAGE_SCHEMA = "key binary, value binary"
 
 
@@ -151,35 +182,27 @@ def read_messages(spark, log: str) -> DataFrame:
 REGISTRY_HEADER_BYTES = 5
 
 
-def avro_available(spark) -> bool:
-    """True when Spark's Avro functions (the spark-avro package) are on the classpath."""
-    try:
-        spark._jvm.java.lang.Class.forName("org.apache.spark.sql.avro.AvroDataToCatalyst")
-        return True
-    except Exception:
-        return False
-
-
 def decode_avro(value: Column, avro_schema: str, framed: bool = True) -> Column:
-    """Decode Avro payloads with Spark's ``from_avro`` (needs the spark-avro package).
+    """Avro payloads as a column; corrupt ones give null.
 
     ``framed`` payloads carry the registry header, which is dropped first; the
     writer schema is the caller's (fetched from the registry by id, outside
-    the data path). Corrupt payloads give null (``mode=PERMISSIVE``).
+    the data path).
     """
-    from pyspark.sql.avro.functions import from_avro
-    body = F.substring(value, REGISTRY_HEADER_BYTES + 1, 1 << 30) if framed else value
-    return from_avro(body, avro_schema, {"mode": "PERMISSIVE"})
+    if framed:
+        value = F.when(F.substring(value, 1, 1) == F.lit(b"\0"), F.substring(value, REGISTRY_HEADER_BYTES + 1, 1 << 30))
+    return avro.decode(value, avro_schema)
+
+
+def registry_framed(body: Column, schema_id: int) -> Column:
+    """Avro records behind the registry header."""
+    return F.concat(F.lit(b"\0" + schema_id.to_bytes(REGISTRY_HEADER_BYTES - 1, "big")), body)
 
 
 def encode_avro(data: Column, avro_schema: str, schema_id: int | None = None) -> Column:
-    """Encode a struct with Spark's ``to_avro``, behind a registry header when an id is given."""
-    from pyspark.sql.avro.functions import to_avro
-    body = to_avro(data, avro_schema)
-    if schema_id is None:
-        return body
-    header = F.unhex(F.lit("00" + format(schema_id, "08x")))
-    return F.concat(header, body)
+    """Encode a struct as Avro, behind a registry header when an id is given."""
+    body = avro.encode(data, avro_schema)
+    return body if schema_id is None else registry_framed(body, schema_id)
 
 
 def decode_records(records: DataFrame, schema: StructType, fmt: str = "json",
@@ -187,7 +210,7 @@ def decode_records(records: DataFrame, schema: StructType, fmt: str = "json",
     """Turn ``(key, value, ...)`` message records into typed columns.
 
     ``fmt="json"`` parses UTF-8 JSON values with ``from_json``; ``fmt="avro"``
-    uses Spark's ``from_avro`` with the writer schema ``avro_schema`` (and
+    reads Avro records of the writer schema ``avro_schema`` (and
     drops the registry header when ``framed``). The record's other columns
     (``key``, ``partition``, ``offset``, ``timestamp``, ...) are kept.
     Unparseable values give a null ``record``; the decoded fields are the
@@ -210,8 +233,8 @@ def encode_records(df: DataFrame, key: Column | None = None, fmt: str = "json",
                    avro_schema: str | None = None, schema_id: int | None = None) -> DataFrame:
     """Pack every row into a ``(key, value)`` message; the value holds all columns.
 
-    ``fmt="json"`` writes UTF-8 JSON (nulls kept); ``fmt="avro"`` uses
-    ``to_avro`` with ``avro_schema``, behind a registry header when
+    ``fmt="json"`` writes UTF-8 JSON (nulls kept); ``fmt="avro"`` writes
+    Avro records of ``avro_schema``, behind a registry header when
     ``schema_id`` is given. ``key`` defaults to null.
     """
     cols = [F.col(c) for c in df.columns]
