@@ -1,6 +1,7 @@
 """Results that must not depend on micro-batches, restarts or earlier runs."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,6 +73,26 @@ def test_file_end_is_not_a_line(spark, tmp_path):
         (1, "x\ty"), (2, ""), (3, "z")]
 
 
+def test_lines_of_a_file_read_in_many_splits(spark, tmp_path):
+    rng = random.Random(9)
+    texts = {f"{name}.txt": ["x" * rng.choice([0, 1, 5, 300]) + f"{i}\r" * rng.randint(0, 1) for i in range(900)] + ["end"]
+             for name in "abc"}
+    for name, rows in texts.items():
+        (tmp_path / name).write_text("\n".join(rows), newline="")
+    keys = {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "0"}
+    saved = {k: spark.conf.get(k) for k in keys}
+    try:
+        for k, v in keys.items():
+            spark.conf.set(k, v)
+        lines = lines_of_files(spark, str(tmp_path))
+        assert lines.rdd.getNumPartitions() > 20
+        got = {(r.path.rsplit("/", 1)[1], r.line_no): r.line for r in lines.collect()}
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert got == {(name, i): line for name, rows in texts.items() for i, line in enumerate(rows, 1)}
+
+
 def test_stream_puts_every_invalid_post_aside_once(spark, split_tables):
     job_dir = new_work_dir(spark, "rejects")
     got = match_posts_stream_rejects(spark, split_tables, job_dir, max_files_per_trigger=1)

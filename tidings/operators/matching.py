@@ -16,7 +16,7 @@ once per word.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.functions import words
@@ -70,10 +70,24 @@ def _look_up(words_: DataFrame, dictionary: DataFrame, at: str | None, **join) -
 
 
 def phrase_dictionary(dictionary: DataFrame) -> DataFrame:
-    """Dictionary keys split into their own words, case kept; keys with no word dropped."""
-    return dictionary.select("key", "topic", words(F.col("key"), lower=False).alias("key_words")) \
-        .where(F.size("key_words") > 0) \
-        .withColumn("first_word", F.col("key_words")[0])
+    """Dictionary keys as phrases: their own words, case kept, joined by spaces, and the
+    number of words; keys with no word dropped."""
+    key_words = words(F.col("key"), lower=False)
+    return dictionary.select("key", "topic", F.array_join(key_words, " ").alias("phrase"),
+                             F.size(key_words).alias("n_words")).where("n_words > 0")
+
+
+def word_windows(text: Column, lengths: list[int]) -> Column:
+    """All runs of ``lengths`` consecutive words, as ``(pos, phrase)`` with ``pos`` from 1.
+
+    The text is split once; the outer transform gives the words a name.
+    """
+    def runs(w: Column, n: int) -> Column:
+        starts = F.when(F.size(w) >= n, F.sequence(F.lit(1), F.size(w) - n + 1)).otherwise(F.array().cast("array<int>"))
+        phrase = (lambda p: F.get(w, p - 1)) if n == 1 else (lambda p: F.array_join(F.slice(w, p, F.lit(n)), " "))
+        return F.transform(starts, lambda p: F.struct(p.alias("pos"), phrase(p).alias("phrase")))
+
+    return F.transform(F.array(words(text)), lambda w: F.concat(*[runs(w, n) for n in lengths]))[0]
 
 
 def match_phrase_keys(posts: DataFrame, dictionary: DataFrame, text_col: str = "tweet",
@@ -82,19 +96,21 @@ def match_phrase_keys(posts: DataFrame, dictionary: DataFrame, text_col: str = "
 
     One row per (start position, key) where the key's words equal the post's
     words from that position on; overlapping and nested keys all match.
-    ``keyword`` is the key as stored. A key is looked up by its first word, so
-    only candidate positions of multi-word keys split the text again to
-    compare the following words. (The generator takes the split expression
-    directly: exploding a projected array column would let the optimizer push
-    a non-empty test on it below the customer join, splitting every post.)
+    ``keyword`` is the key as stored. Each post is split once, into runs of as many
+    words as the dictionary's phrases have, and every run is looked up whole. With a
+    dictionary too large to broadcast only thin rows are shuffled, as in
+    ``match_keywords``.
     """
-    phrases = phrase_dictionary(dictionary).select(
-        F.col("key").alias("keyword"), "topic", "key_words", F.col("first_word").alias("_first"))
+    phrases = phrase_dictionary(dictionary).select(F.col("key").alias("keyword"), "topic", "n_words",
+                                                   F.col("phrase").alias("_phrase"))
+    lengths = sorted(phrases.agg(F.collect_set("n_words")).first()[0]) or [1]
+    phrases = phrases.drop("n_words")
     if broadcast_ok is None:
         broadcast_ok = fits_broadcast(phrases)
-    cols = posts.columns
-    exploded = posts.select(*cols, F.posexplode(words(F.col(text_col))).alias("_p", "_word"))
-    joined = join_dimension(exploded, phrases, "_word", "_first", broadcast_ok=broadcast_ok)
-    n = F.size("key_words")
-    hit = (n == 1) | (F.slice(words(F.col(text_col)), F.col("_p") + 1, n) == F.col("key_words"))
-    return joined.where(hit).select(*cols, (F.col("_p") + 1).alias("pos"), "keyword", "topic")
+    thin = not (broadcast_ok or posts.isStreaming)
+    cols = POSITION if thin else posts.columns
+    runs = posts.select(*cols, F.explode(word_windows(F.col(text_col), lengths)).alias("_run")) \
+        .select(*cols, F.col("_run.pos").alias("pos"), F.col("_run.phrase").alias("_words"))
+    hits = join_dimension(runs, phrases, "_words", "_phrase", broadcast_ok=broadcast_ok,
+                          salt_cols=POSITION + ["pos"]).drop("_words", "_phrase")
+    return posts.join(hits.dropDuplicates(POSITION + ["pos", "keyword"]), POSITION) if thin else hits

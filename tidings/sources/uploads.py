@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidings.operators.joins import fits_broadcast
+
 LINE_SHIFT = 1 << 32
 
 
@@ -31,14 +33,19 @@ def clean_line(line: Column) -> Column:
 def lines_of_files(spark: SparkSession, path: str) -> DataFrame:
     """Raw text files as ``(path, line_no, line)``, line numbers 1-based.
 
-    Each file is read whole by one task (``wholetext``), so many mid-sized
-    files parallelise well; a single huge file should be split first.
+    Files are read by line in splits, so many tasks share a large one. A line's number is
+    its place in its split plus the lines of the file's earlier splits.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("path"), F.col("value"))
-    ended = F.regexp_replace("value", "\n\\z", "")  # the last line's end starts no further line
-    return files.where("value != ''").select("path", F.posexplode(F.split(ended, "\n")).alias("i", "line")) \
-        .select("path", (F.col("i") + 1).cast("long").alias("line_no"), "line")
+    split = F.struct(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"))
+    # Within a split the ids go up by one from line to line.
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("value").alias("line"), split.alias("split"), F.monotonically_increasing_id().alias("id"))
+    splits = lines.groupBy("split").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("split.path").orderBy("split.start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select(F.col("split").alias("of"), (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first"))
+                           .alias("shift"))
+    return lines.join(F.broadcast(splits) if fits_broadcast(splits) else splits, F.col("split") == F.col("of")).select(
+        F.col("split.path").alias("path"), (F.col("id") + F.col("shift") + 1).alias("line_no"), "line")
 
 
 def dense_path_rank(paths: DataFrame, col: str = "path") -> DataFrame:
