@@ -55,9 +55,14 @@ def normalise(df: pd.DataFrame, cols=None) -> pd.DataFrame:
     return out.sort_values(list(out.columns)).reset_index(drop=True)
 
 
-def assert_same_rows(spark_df, expected: pd.DataFrame):
-    got = spark_df.toPandas()
-    cols = list(got.columns)
+def assert_same_rows(spark_df, expected):
+    """``expected`` is a pandas frame or a DuckDB result."""
+    if not isinstance(expected, pd.DataFrame):
+        names = [d[0] for d in expected.description]
+        expected = pd.DataFrame(expected.fetchall(), columns=names, dtype=object)
+    cols = spark_df.columns
+    # Rows as objects: a frame of numbers would turn a column with nulls into floats.
+    got = pd.DataFrame([tuple(r) for r in spark_df.collect()], columns=cols, dtype=object)
     a, b = normalise(got, cols), normalise(expected, cols)
     assert len(a) == len(b), f"{len(a)} rows, expected {len(b)}"
     pd.testing.assert_frame_equal(a, b)

@@ -83,7 +83,7 @@ def test_json_posts_become_avro_or_are_put_aside(spark):
     body = (b"\x0a" + b"\0" + b"\x0e" + b"\0" + b"\x02\x06ada" + b"\0" + b"\0" + b"\x02\x04\x06"
             + b"\x02\x08h\xc3\xa4h" + b"\0" + b"\x01" + b"\x02\x02\x02\x02x\0" + b"\0\0\0")
     assert bytes(got[0].value) == struct.pack(">bI", 0, 258) + body
-    assert read_messages(spark, f"{out}/converted=true").count() == 1
+    assert read_messages(spark, out).count() == 1
     assert from_bytes(body, STRICT_POST_AVRO)["user"]["screen_name"] == "ada"
 
 

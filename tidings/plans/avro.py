@@ -12,8 +12,8 @@ from tidings.plans import inputs
 from tidings.plans.matches import read_output, run_match_job, store_live_tables
 from tidings.session import new_work_dir
 from tidings.sources import avro
-from tidings.sources.wire import (append_messages, avro_messages, decode_reason, land_avro_records, landed_posts,
-                                  registry_framed)
+from tidings.sources.wire import (append_messages, avro_messages, commit_messages, decode_reason, land_avro_records,
+                                  landed_posts, registry_framed)
 
 STRICT_POST_AVRO = avro.avro_schema_of(schemas.STRICT_POST, "post")
 
@@ -43,8 +43,8 @@ CONVERTED_SCHEMA = ("key binary, value binary, partition int, offset bigint, tim
 def convert_messages(wire: DataFrame, out_dir: str, schema_id: int = 1) -> DataFrame:
     """Turn JSON post messages into Avro ones, one per log position, and read the result.
 
-    One pass writes ``<out_dir>/converted=true``, the new message log, and
-    ``<out_dir>/converted=false`` with the messages left out: the ``reason`` is that of
+    One pass writes the new message log in folder ``out_dir`` (``read_messages`` reads it)
+    and, as ``<out_dir>/converted=false``, the messages left out: the ``reason`` is that of
     ``decode_reason``, or ``no_fit`` for a post that lacks a required field or has a value of
     another type or range.
     """
@@ -56,6 +56,7 @@ def convert_messages(wire: DataFrame, out_dir: str, schema_id: int = 1) -> DataF
                        "timestamp", F.coalesce("reason", F.when(F.col("record").isNull(), F.lit("no_fit"))).alias("reason"),
                        F.col("record").isNotNull().alias("converted"))
     rows.write.mode("overwrite").partitionBy("converted").parquet(out_dir)
+    commit_messages(wire.sparkSession, out_dir, "converted", "converted=true")
     return wire.sparkSession.read.schema(CONVERTED_SCHEMA).parquet(out_dir)
 
 

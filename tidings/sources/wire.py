@@ -8,6 +8,8 @@ so it runs vectorised on the executors.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -15,6 +17,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tidings import schemas
 from tidings.schemas import required
 from tidings.sources import avro
+from tidings.sources.records import Records
 
 # Parsing only the id, with a corrupt-record column, tells a JSON integer apart
 # from a string, a float or a number too large for a long.
@@ -166,15 +169,28 @@ MESSAGE_SCHEMA = "key binary, value binary"
 
 def append_messages(messages: DataFrame, log: str, part: str) -> DataFrame:
     """Add ``(key, value)`` messages to the log in folder ``log``, whatever it holds, and
-    give them back as written. Writing the same ``part`` again replaces it, so that a
-    writer that repeats its work after a failure leaves each message once."""
-    messages.select("key", "value").write.mode("overwrite").parquet(f"{log}/{part}")
-    return messages.sparkSession.read.schema(MESSAGE_SCHEMA).parquet(f"{log}/{part}")
+    give them back as written.
+
+    Readers see all messages of a part at once, when its commit record names their folder.
+    Writing the same ``part`` again replaces it in the same way, so that a writer that
+    repeats its work after a failure leaves each message once.
+    """
+    folder = f"{part}-{uuid.uuid4().hex[:12]}"
+    messages.select("key", "value").write.parquet(f"{log}/{folder}")
+    commit_messages(messages.sparkSession, log, part, folder)
+    return messages.sparkSession.read.schema(MESSAGE_SCHEMA).parquet(f"{log}/{folder}")
+
+
+def commit_messages(spark, log: str, part: str, folder: str) -> None:
+    """Let readers of a log see the messages in one of its folders, as ``part``."""
+    Records(spark, f"{log}/_commits").put(part, {"folder": folder})
 
 
 def read_messages(spark, log: str) -> DataFrame:
-    """All messages of a log folder, those in its sub-folders included."""
-    return spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true").parquet(log)
+    """All committed messages of a log folder."""
+    commits = Records(spark, f"{log}/_commits")
+    folders = [f"{log}/{c['folder']}" for c in map(commits.get, commits.names()) if c]
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], MESSAGE_SCHEMA)
 
 
 # Payloads framed for a schema registry start with a magic byte and a 4-byte
