@@ -2,12 +2,14 @@
 
 All windows of ``length`` bytes that also start somewhere else are found exactly, by a
 radix sort of the suffixes that stops at ``length`` bytes; what such windows cover is
-removed. The most significant digit is a sample word of the window: its ``WORD``-byte
-substring with the smallest hash. Equal windows have equal sample words, and
-neighbouring windows mostly share one, so a run of windows travels as one record.
-
-1. Count the sample words of the corpus. Runs whose word occurs once are unique.
-2. Bring the text of the other runs together by sample word. Copies that a task has
+removed. The most significant digit is the core of the window: all of it but ``WORD``
+bytes, placed around its ``WORD``-byte substring with the smallest hash. Equal windows have
+equal cores, and neighbouring windows mostly share one, so a run of windows travels as one
+record. A passage that is shorter than a core doesn't bring windows together, however
+many texts have it.
+
+1. Count the cores of the corpus. Runs whose core occurs once are unique.
+2. Bring the text of the other runs together by core. Copies that a task has
    seen already are marked at once and don't travel.
 3. Sort the windows by their ``length / WORD`` further digits, one pass for each,
    dropping every window that is alone in its group. Groups that are left after the
@@ -28,6 +30,7 @@ from pyspark.sql import functions as F
 
 from tidings.llm.common import stored, table, text_bytes
 from tidings.llm.hashing import MULTIPLIER, substring_hashes
+from tidings.operators.joins import join_dimension
 
 LENGTH, WORD = 400, 100
 #: Windows of a text that are handled at once, and bytes of text sorted at once.
@@ -49,15 +52,20 @@ def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
 
 
 def runs(text: bytes, length: int, word: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows that share a sample word: first window, number of windows, hash
-    of the word. The leftmost word wins a tie, so that equal windows agree."""
+    """Runs of windows that share a core: first window, number of windows, hash of the
+    core. The leftmost word wins a tie, so that equal windows agree."""
     found = []
     for start in range(0, len(text) - length + 1, CHUNK):
-        h = word_hashes(text[start:start + CHUNK + length - 1], word)
+        part = text[start:start + CHUNK + length - 1]
+        h = word_hashes(part, word)
         place = np.uint64((1 << 21) - 1)
-        least = _sliding_min((h & ~place) | np.arange(len(h), dtype=np.uint64), length - word + 1) & place
-        first = np.flatnonzero(np.diff(least, prepend=place))
-        found.append((first + start, np.diff(first, append=len(least)), h[least[first].astype(np.int64)].view(np.int64)))
+        least = (_sliding_min((h & ~place) | np.arange(len(h), dtype=np.uint64), length - word + 1) & place).astype(np.int64)
+        # A core lies up to some whole words before the sample word, inside of its windows.
+        before = np.minimum((least - np.arange(len(least))) // word, -(-(length - word) // word) - 1)
+        core = least - before * word
+        first = np.flatnonzero(np.diff(core, prepend=-1) | np.diff(least, prepend=-1))
+        key = substring_hashes(part, core[first], core[first] + length - word)
+        found.append((first + start, np.diff(first, append=len(least)), key.view(np.int64)))
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.array([], np.int64),) * 3
 
 
@@ -96,8 +104,8 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, word: int = WORD) -> Dat
 
     all_runs = stored(docs.sparkSession, docs.mapInArrow(
         sample, "id long, text_key long, first long, count long, word long"), "runs")
-    often = all_runs.groupBy("word").count().where("count > 1").select("word")
-    by_text = all_runs.join(often, "word", "left_semi").groupBy("id", "text_key").agg(
+    often = all_runs.groupBy(F.col("word").alias("often")).count().where("count > 1").select("often")
+    by_text = join_dimension(all_runs, often, "word", "often", salt_cols=["text_key", "first"]).groupBy("id", "text_key").agg(
         F.sort_array(F.collect_set(F.struct("first", "count", "word"))).alias("runs"))
     with_text = _join(docs, by_text, "inner").select("id", "text_key", "text", "runs")
 
