@@ -6,7 +6,9 @@ of both terms together, such as an insult next to the mention of a group, which
 of single weights can't express.
 
 The machine is fitted on at most ``MAX_ROWS`` labelled rows, chosen by a hash of the
-id, and on the ``TERMS`` buckets that tell the labels apart best. Every text is then
+id, and on every bucket that ``MIN_TEXTS`` of them have. A bucket enters with a strength:
+full for those that tell the labels apart by themselves or that most texts have, less for
+rare ones, whose many chance matches would drown the others. Every text is then
 scored whole. Null texts count as empty and get the score of a text without terms;
 rows without a label are ignored in fitting; without any labelled row every score is
 low. Rows that repeat an id are scored one by one.
@@ -27,8 +29,10 @@ from tidings.llm.common import table, text_bytes
 
 MAX_ROWS = 20_000
 BUCKETS = 1 << 20
-TERMS = 512
+MIN_TEXTS = 3
 FACTORS = 4
+#: Strength of a rare bucket that says nothing by itself.
+LEAST_STRENGTH = 0.1
 #: Longer words also count by their first bytes, which other forms of the word share.
 STEM_BYTES = 5
 #: Weight of a toxic row, as they are rare.
@@ -59,42 +63,56 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(z, -30, 30))))
 
 
-def fit(texts: list[np.ndarray], labels: np.ndarray, terms: int = TERMS, factors: int = FACTORS, steps: int = 250,
-        rate: float = 0.03, decay: float = 2e-4, seed: int = 1) -> FactorizationMachine:
-    """Fit to the buckets and 0/1 labels of texts: logistic loss, Adam on all rows."""
+def strengths(seen: np.ndarray, positive: np.ndarray, rows: int, share: float) -> np.ndarray:
+    """From 0 to 1 per bucket: by how many standard deviations (3 to 6) its share of positive
+    rows is off the overall ``share``, or by how many of the rows have it."""
+    distance = np.abs(positive - seen * share) / np.sqrt(seen * share * (1 - share))
+    return np.maximum(np.clip((distance - 3) / 3, LEAST_STRENGTH, 1), np.sqrt(seen / rows))
+
+
+def fit(texts: list[np.ndarray], labels: np.ndarray, factors: int = FACTORS, epochs: int = 20, rows: int = 256,
+        rate: float = 0.03, decay: float = 3e-3, seed: int = 1) -> FactorizationMachine:
+    """Fit to the buckets and 0/1 labels of texts: logistic loss, Adam on batches of ``rows``."""
     y = np.asarray(labels, np.float32)
     n, positive = len(y), float(y.sum())
     prior = (positive + 1) / (n + 10)
     flat = np.concatenate([*texts, np.array([], np.int64)]).astype(np.int64)
-    with_label = np.repeat(y, [len(t) for t in texts])
-    seen, hits = np.bincount(flat, minlength=BUCKETS), np.bincount(flat, with_label, BUCKETS)
-    # How far a bucket's share of positive rows is from the overall one, in standard deviations.
+    seen = np.bincount(flat, minlength=BUCKETS)
+    hits = np.bincount(flat, np.repeat(y, [len(t) for t in texts]), BUCKETS)
+    chosen = np.flatnonzero(seen >= MIN_TEXTS)
+    # Slot 0 is a term that every text has; its weight is the bias.
+    slot = np.zeros(BUCKETS, np.int32)
+    slot[chosen] = np.arange(1, len(chosen) + 1)
     share = min(max(positive / max(n, 1), 1e-6), 1 - 1e-6)
-    distance = np.abs(hits - seen * share) / np.sqrt(np.maximum(seen, 1) * share * (1 - share))
-    chosen = np.argsort(-np.where(seen >= 3, distance, 0), kind="stable")[:terms]
-    chosen = chosen[seen[chosen] >= 3]
-    slot = np.full(BUCKETS, -1, np.int32)
-    slot[chosen] = np.arange(len(chosen))
-    x = np.zeros((n, len(chosen)), np.float32)
-    rows = slot[flat]
-    x[np.repeat(np.arange(n), [len(t) for t in texts])[rows >= 0], rows[rows >= 0]] = 1
+    strength = np.append(1, strengths(seen[chosen], hits[chosen], max(n, 1), share)).astype(np.float32)
+    terms = [np.append(0, (s := slot[t])[s > 0]) for t in texts]
 
     rng = np.random.default_rng(seed)
-    params = [np.array([np.log(prior / (1 - prior))], np.float32), np.zeros(len(chosen), np.float32),
-              rng.normal(0, 0.05, (len(chosen), factors)).astype(np.float32)]
+    w, v = np.zeros(len(strength), np.float32), rng.normal(0, 0.05, (len(strength), factors)).astype(np.float32)
+    w[0], v[0] = np.log(prior / (1 - prior)), 0
+    params, step = [w, v], 0
     means, squares = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
-    for step in range(1, steps + 1 if n else 1):
-        bias, w, v = params
-        s = x @ v
-        z = bias + x @ w + ((s ** 2).sum(1) - x @ (v ** 2).sum(1)) / 2
-        error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - y) * (1 + (POSITIVE_WEIGHT - 1) * y) / n
-        grads = [error.sum(keepdims=True), x.T @ error + decay * w,
-                 x.T @ (error[:, None] * s) - (x.T @ error)[:, None] * v + decay * v]
-        for p, g, m, q in zip(params, grads, means, squares):
-            m += 0.1 * (g - m)
-            q += 0.01 * (g * g - q)
-            p -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(q / (1 - 0.99 ** step)) + 1e-7)
-    return FactorizationMachine(slot, float(params[0][0]), params[1], params[2])
+    for _ in range(epochs):
+        order = rng.permutation(n)
+        for batch in (order[i:i + rows] for i in range(0, n, rows)):
+            sizes = np.array([len(terms[i]) for i in batch])
+            at, start = np.concatenate([terms[i] for i in batch]), np.cumsum(sizes) - sizes
+            x, own = strength[at], v[at] * strength[at][:, None]
+            s = np.add.reduceat(own, start)
+            z = np.add.reduceat(w[at] * x, start) + ((s ** 2).sum(1) - np.add.reduceat((own ** 2).sum(1), start)) / 2
+            error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - y[batch]) * (1 + (POSITIVE_WEIGHT - 1) * y[batch]) / len(batch)
+            error = np.repeat(error, sizes) * x
+            pull = error[:, None] * (np.repeat(s, sizes, axis=0) - own)
+            grads = [np.bincount(at, error, len(w)) + decay * w,
+                     np.stack([np.bincount(at, pull[:, k], len(w)) for k in range(factors)], 1) + decay * v]
+            grads[0][0] -= decay * w[0]
+            grads[1][0] = 0
+            step += 1
+            for p, g, m, q in zip(params, grads, means, squares):
+                m += 0.1 * (g - m)
+                q += 0.01 * (g * g - q)
+                p -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(q / (1 - 0.99 ** step)) + 1e-5)
+    return FactorizationMachine(slot - 1, float(w[0]), (w * strength)[1:], (v * strength[:, None])[1:])
 
 
 def fit_on(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
