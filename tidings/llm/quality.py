@@ -94,28 +94,17 @@ PROSE_RULES = (
 
 def by_rejection_per_cost(docs: DataFrame, rules: Iterable[Rule], text_col: str = "text",
                           sample_rows: int = 500) -> tuple[Rule, ...]:
-    """``rules`` ordered by (share rejected) / (seconds per document), measured
-    in one task on at most ``sample_rows`` documents."""
+    """``rules`` ordered by (share rejected) / (seconds per document), measured on the
+    first ``sample_rows`` documents."""
     rules = tuple(rules)
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(0).to_pylist()
-            seconds, rejected = [], []
-            for rule in rules:
-                began = time.perf_counter()
-                rejected.append(sum(rule.rejects(Measures(t)) for t in texts))
-                seconds.append(time.perf_counter() - began)
-            yield pa.RecordBatch.from_pydict(
-                {"rule": list(range(len(rules))), "seconds": seconds, "rejected": rejected})
-
-    sample = docs.select(text_bytes(text_col).alias("text")).limit(sample_rows)
-    gain = dict.fromkeys(range(len(rules)), 0.0)
-    found = sample.mapInArrow(measure, "rule long, seconds double, rejected long") \
-        .groupBy("rule").sum("rejected", "seconds").collect()
-    for rule, rejected, seconds in found:
-        gain[rule] = rejected / max(seconds, 1e-9)
-    return tuple(rules[i] for i in sorted(gain, key=lambda i: -gain[i]))
+    # Only as many splits are read as hold the sample.
+    texts = [bytes(r[0]) for r in docs.select(text_bytes(text_col)).take(sample_rows)]
+    gain = []
+    for rule in rules:
+        began = time.perf_counter()
+        rejected = sum(rule.rejects(Measures(t)) for t in texts)
+        gain.append(rejected / max(time.perf_counter() - began, 1e-9))
+    return tuple(rules[i] for i in sorted(range(len(rules)), key=lambda i: -gain[i]))
 
 
 def keep_good(docs: DataFrame, rules: Iterable[Rule] = BASE_RULES + PROSE_RULES,
