@@ -3,7 +3,7 @@
 import pytest
 from helpers import assert_same_rows
 
-from tidings.plans import backfill, feed, matches, posts, replay, reports, snapshots, tables, uploads, wire
+from tidings.plans import backfill, feed, interests, matches, posts, replay, reports, snapshots, tables, uploads, wire
 from tidings.streaming import live, matching as stream_matching, tables as stream_tables
 
 CASES = [
@@ -43,6 +43,8 @@ CASES = [
     (replay.join_customers_as_of, replay.JOIN_CUSTOMERS_AS_OF_SQL),
     (replay.match_posts_as_of, replay.MATCH_POSTS_AS_OF_SQL),
     (replay.replay_matches_at_instant, replay.REPLAY_MATCHES_AT_INSTANT_SQL),
+    (interests.alert_delays_daily, interests.ALERT_DELAYS_DAILY_SQL),
+    (interests.prospect_interests, interests.PROSPECT_INTERESTS_SQL),
     (wire.feed_rule_hits, wire.FEED_RULE_HITS_SQL),
     (uploads.upload_line_rejects, uploads.UPLOAD_LINE_REJECTS_SQL),
     (snapshots.merge_customer_snapshot, snapshots.MERGE_CUSTOMER_SNAPSHOT_SQL),

@@ -6,57 +6,43 @@ of the term's words, in any order or case; a term with no words keeps nothing.
 The rules combine with OR. With no rules at all, everything is kept.
 
 Follow rules are a left join flag on the author id (a size-checked broadcast,
-else salted). Term rules are evaluated in one of two ways:
-
-* up to ``INLINE_TERMS`` terms, a literal word -> rules map in the plan lets
-  each post find its matching terms map-side (one lookup per distinct word),
-  so the filter never shuffles posts;
-* beyond that, it is a join on words, not a loop over rules: each post's
-  distinct words meet the rules' distinct words, and a (post, term) pair
-  matches when the number of shared distinct words equals the term's word
-  count. Only the words that occur in some term survive the join, so the
-  grouping afterwards is small; kept positions are joined back.
+else salted). Each term is posted under one of its words, the one that the fewest
+terms have: a post looks up each of its distinct words once and checks the whole
+term where one meets. Only the positions of kept posts are joined back.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidings.functions import words
-from tidings.operators.joins import fits_broadcast, join_dimension
+from tidings.operators.joins import join_dimension
 
 POSITION = ["log_partition", "log_offset"]
-# Largest number of term rules evaluated as a literal expression on each post.
-INLINE_TERMS = 10_000
-
-
-def term_words(rules: DataFrame) -> DataFrame:
-    """``(rule_id, word, n_words)`` for every term rule with at least one word."""
-    t = rules.where(F.col("kind") == "term").select(
-        "rule_id", F.array_distinct(words(F.col("term"))).alias("_w"))
-    t = t.where(F.size("_w") > 0).withColumn("n_words", F.size("_w"))
-    return t.select("rule_id", F.explode("_w").alias("word"), "n_words")
-
-
-def term_hits_by_position(posts: DataFrame, rules: DataFrame) -> DataFrame:
-    """``(log_partition, log_offset, rule_id, copies)`` for every post position a
-    term keeps; ``copies`` is the number of posts rows at that position.
-
-    Each row contributes its distinct words once, so after the join a
-    (position, term) group holds ``copies x shared words`` rows: the term
-    matches when its distinct shared words number its words, and the copies
-    follow from the row count, with no separate pass over the posts.
-    """
-    pw = posts.where(F.col("text").isNotNull()).select(
-        *POSITION, F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
-    tw = term_words(rules).select(F.col("rule_id"), F.col("word").alias("_tw"), "n_words")
-    joined = join_dimension(pw, tw, "word", "_tw", salt_cols=POSITION + ["word"])
-    grouped = joined.groupBy(*POSITION, "rule_id").agg(
-        F.count(F.lit(1)).alias("_rows"), F.countDistinct("word").alias("_shared"),
-        F.first("n_words").alias("n_words"))
-    return grouped.where(F.col("_shared") == F.col("n_words")).select(
-        *POSITION, "rule_id", (F.col("_rows") / F.col("n_words")).cast("long").alias("copies"))
+
+
+def term_postings(rules: DataFrame) -> DataFrame:
+    """``(rule_id, term_words, _word)`` for every term rule with at least one word: its
+    distinct words, and the one that the fewest terms have (ties: the longest)."""
+    terms = rules.where(F.col("kind") == "term").select(
+        "rule_id", F.array_distinct(words(F.col("term"))).alias("term_words"))
+    each = terms.select("rule_id", "term_words", F.explode("term_words").alias("_word"))
+    terms_with = each.groupBy(F.col("_word").alias("_of")).agg(F.count(F.lit(1)).alias("_n"))
+    rarity = F.struct("_n", -F.length("_word"), "_word")
+    return each.join(terms_with, F.col("_word") == F.col("_of")).groupBy("rule_id", "term_words").agg(
+        F.min_by("_word", rarity).alias("_word"))
+
+
+def term_hits(posts: DataFrame, rules: DataFrame) -> DataFrame:
+    """``(log_partition, log_offset, rule_id)`` for every posts row and term that keeps it."""
+    # One expression, so that the text is split once and only here.
+    each = F.transform(F.array(F.array_distinct(words(F.col("text")))),
+                       lambda w: F.transform(w, lambda x: F.struct(x.alias("word"), w.alias("all"))))[0]
+    looked_up = posts.where(F.col("text").isNotNull()).select(*POSITION, F.explode(each).alias("_w")) \
+        .select(*POSITION, F.col("_w.word").alias("word"), F.col("_w.all").alias("post_words"))
+    met = join_dimension(looked_up, term_postings(rules), "word", "_word", salt_cols=POSITION + ["word"])
+    return met.where(F.size(F.array_except("term_words", "post_words")) == 0).select(*POSITION, "rule_id")
 
 
 def follow_ids(rules: DataFrame) -> DataFrame:
@@ -64,60 +50,6 @@ def follow_ids(rules: DataFrame) -> DataFrame:
         .select(F.col("user_id").alias("_fid")).distinct()
 
 
-def inline_terms(rules: DataFrame, limit: int | None = None) -> list | None:
-    """``[(rule_id, [words])]`` of the term rules with words, or None when more
-    than ``limit`` (default ``INLINE_TERMS``)."""
-    limit = INLINE_TERMS if limit is None else limit
-    t = rules.where(F.col("kind") == "term").select(
-        "rule_id", F.array_distinct(words(F.col("term"))).alias("w")).where(F.size("w") > 0)
-    rows = t.limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return [(r["rule_id"], list(r["w"])) for r in rows]
-
-
-_ENTRY = "array<struct<rule_id:bigint,n:int>>"
-
-
-def _word_rule_map(terms: list) -> Column:
-    """Literal map: word -> [(rule_id, number of the rule's distinct words)]."""
-    index: dict[str, list] = {}
-    for rid, ws in terms:
-        for w in set(ws):
-            index.setdefault(w, []).append((rid, len(set(ws))))
-    keys = sorted(index)
-    values = [F.array(*[F.struct(F.lit(r).cast("long").alias("rule_id"), F.lit(n).alias("n"))
-                        for r, n in sorted(index[k])]) for k in keys]
-    return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]), F.array(*values))
-
-
-def matching_term_ids(text: Column, terms: list) -> Column:
-    """Ids of the inline term rules whose words all occur in ``text`` (empty if none).
-
-    Each distinct word of the post is looked up in a literal word -> rules map;
-    the hits are sorted by rule and a rule matches when its run of hits is as
-    long as its word count. The lambdas refer only to their own arguments and
-    literals, so the optimizer cannot move the text split inside them.
-    """
-    empty_ids = F.array().cast("array<bigint>")
-    if not terms:
-        return empty_ids
-    rules_of = _word_rule_map(terms)
-    empty = F.array().cast(_ENTRY)
-    hits = F.array_sort(F.flatten(F.transform(
-        F.array_distinct(words(text)),
-        lambda w: F.coalesce(F.try_element_at(rules_of, w), empty))))
-    start = F.struct(F.lit(None).cast("long").alias("id"), F.lit(0).alias("run"),
-                     empty_ids.alias("out"))
-
-    def step(acc, x):
-        run = F.when(acc["id"] == x["rule_id"], acc["run"] + 1).otherwise(F.lit(1))
-        out = F.when(run == x["n"], F.array_append(acc["out"], x["rule_id"])).otherwise(acc["out"])
-        return F.struct(x["rule_id"].alias("id"), run.alias("run"), out.alias("out"))
-
-    return F.coalesce(F.aggregate(hits, start, step, lambda acc: acc["out"]), empty_ids)
-
-
 def flag_feed(posts: DataFrame, rules: DataFrame) -> DataFrame:
     """``posts`` with ``followed`` and ``has_term``: whether a follow rule, or a term
     rule, keeps the row."""
@@ -125,11 +57,7 @@ def flag_feed(posts: DataFrame, rules: DataFrame) -> DataFrame:
     flagged = join_dimension(posts.withColumn("_uid", F.col("user.id")), follow_ids(rules),
                              "_uid", "_fid", how="left", salt_cols=POSITION)
     followed = F.col("_fid").isNotNull().alias("followed")
-    terms = inline_terms(rules)
-    if terms is not None:
-        by_term = F.size(matching_term_ids(F.col("text"), terms)) > 0
-        return flagged.select(*cols, followed, by_term.alias("has_term"))
-    kept = term_hits_by_position(posts, rules).select(*POSITION).distinct() \
+    kept = term_hits(posts, rules).select(*POSITION).distinct() \
         .withColumn("_term", F.lit(True))
     return flagged.join(kept, POSITION, "left").select(*cols, followed, F.col("_term").isNotNull().alias("has_term"))
 
@@ -147,9 +75,7 @@ def rule_hits(posts: DataFrame, rules: DataFrame) -> DataFrame:
     follow = rules.where(F.col("kind") == "follow").select("rule_id", "user_id")
     follow_hits = follow.join(per_author, follow["user_id"] == per_author["_uid"], "left") \
         .groupBy("rule_id").agg(F.sum("_n").alias("hits"))
-    # Counting needs no posts rows back, so the word join (whole-stage code
-    # generation, only hits shuffled) beats the interpreted inline test here.
-    term = term_hits_by_position(posts, rules).groupBy("rule_id").agg(F.sum("copies").alias("hits"))
+    term = term_hits(posts, rules).groupBy("rule_id").agg(F.count(F.lit(1)).alias("hits"))
     hits = follow_hits.unionByName(term)
     return rules.select("rule_id", "kind").join(hits, "rule_id", "left").select(
         "rule_id", "kind", F.coalesce("hits", F.lit(0)).cast("long").alias("hits"))
