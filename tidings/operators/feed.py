@@ -36,13 +36,12 @@ def term_postings(rules: DataFrame) -> DataFrame:
 
 def term_hits(posts: DataFrame, rules: DataFrame) -> DataFrame:
     """``(log_partition, log_offset, rule_id)`` for every posts row and term that keeps it."""
-    # One expression, so that the text is split once and only here.
-    each = F.transform(F.array(F.array_distinct(words(F.col("text")))),
-                       lambda w: F.transform(w, lambda x: F.struct(x.alias("word"), w.alias("all"))))[0]
-    looked_up = posts.where(F.col("text").isNotNull()).select(*POSITION, F.explode(each).alias("_w")) \
-        .select(*POSITION, F.col("_w.word").alias("word"), F.col("_w.all").alias("post_words"))
+    looked_up = posts.where(F.col("text").isNotNull()).select(
+        *POSITION, "text", F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
     met = join_dimension(looked_up, term_postings(rules), "word", "_word", salt_cols=POSITION + ["word"])
-    return met.where(F.size(F.array_except("term_words", "post_words")) == 0).select(*POSITION, "rule_id")
+    # Only texts that meet a term of several words are split again.
+    rest = (F.size("term_words") == 1) | (F.size(F.array_except("term_words", words(F.col("text")))) == 0)
+    return met.where(rest).select(*POSITION, "rule_id")
 
 
 def follow_ids(rules: DataFrame) -> DataFrame:
