@@ -8,8 +8,11 @@ columns (see ``tidings.sources.wire``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
+
+from tidings.sources.records import Records
 
 
 def write_table(df: DataFrame, path: str, mode: str = "append", fmt: str = "parquet",
@@ -79,7 +82,7 @@ def tap(df: DataFrame, name: str, observation: Observation | None = None):
 
     Batch: returns ``(df, observation)``; ``observation.get`` holds
     ``{"records": n}`` once an action has run. Streaming: the count appears per
-    micro-batch in the query progress under ``observedMetrics[name]``.
+    micro-batch in the query progress under ``observedMetrics[name]``; ``TapCounts`` stores it.
     """
     metric = F.count(F.lit(1)).alias("records")
     if df.isStreaming:
@@ -88,6 +91,33 @@ def tap(df: DataFrame, name: str, observation: Observation | None = None):
     return df.observe(obs, metric), obs
 
 
+class TapCounts(StreamingQueryListener):
+    """Stores the counts of a tapped stream per micro-batch, as records in ``folder``.
+
+    Add it to the session with ``spark.streams.addListener`` before the query starts. A
+    repeated micro-batch replaces its own count.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, folder: str):
+        self.name, self.records = name, Records(spark, folder)
+
+    def onQueryProgress(self, event) -> None:
+        found = event.progress.observedMetrics.get(self.name)
+        if found is not None:
+            self.records.put(str(event.progress.batchId), {"records": found["records"]})
+
+    def onQueryStarted(self, event) -> None: ...
+
+    def onQueryIdle(self, event) -> None: ...
+
+    def onQueryTerminated(self, event) -> None: ...
+
+    def counts(self) -> dict[int, int]:
+        """Rows by micro-batch."""
+        stored = {int(n): self.records.get(n) for n in self.records.names()}
+        return {n: r["records"] for n, r in stored.items() if r}
+
+
 def export_log(df: DataFrame, path: str, fmt: str = "json") -> None:
     """Dump a whole log for inspection, as a console consumer reading from the
     beginning would print it: ``fmt="json"`` writes one JSON object per row,
