@@ -3,12 +3,13 @@ from functools import cache
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tidings.llm.pieces import MARKER, DoubleArray, Pieces, decode_ids, encode_texts, load_pieces
 
 
 def small_pieces(seed):
-    """A random vocabulary over few letters, without a piece for "d"."""
+    """A random vocabulary over few letters, without pieces for "d" and "ü"."""
     rng = np.random.default_rng(seed)
     words = {"a", "b", "c", "é", "▁", "▁▁"} | {
         "▁" * int(rng.integers(0, 2)) + "".join(rng.choice(list("abcé"), rng.integers(1, 5))) for _ in range(40)}
@@ -21,7 +22,7 @@ def test_best_cut_matches_all_cuts(seed):
     by_text = {p.replace(b" ", MARKER).decode(): pieces.score[i] for i, p in pieces.bytes_of.items() if i >= 256}
 
     for _ in range(60):
-        text = "".join(rng.choice(list("abcéd "), rng.integers(1, 12)))
+        text = "".join(rng.choice(list("abcédü "), rng.integers(1, 12)))
         marked = ("▁" + text.replace(" ", "▁"))
 
         @cache
@@ -35,7 +36,7 @@ def test_best_cut_matches_all_cuts(seed):
 
         ids = pieces.encode(text.encode()).tolist()
         assert pieces.decode(np.array(ids)) == text.encode()
-        assert sum(pieces.score.get(i, pieces.unknown) for i in ids) == pytest.approx(best(0))
+        assert pieces.log_score(ids) == pytest.approx(best(0))
 
 
 def test_trie_finds_exactly_the_keys():
@@ -51,6 +52,8 @@ def test_round_trip_of_odd_texts(make_docs, odd_texts):
     encoded = encode_texts(make_docs(texts), path)
     assert all(r.exact and r.n_pieces == len(r.ids) for r in encoded.collect())
     assert {r.doc_id: r.text for r in decode_ids(encoded, path).collect()} == {i: t or "" for i, t in enumerate(texts)}
+    again = decode_ids(encoded.withColumn("text", F.lit("old")), path)
+    assert again.columns.count("text") == 1 and again.where("text = 'old'").count() == 0
     assert encode_texts(make_docs([]), path).count() == 0
 
 

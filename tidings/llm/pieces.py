@@ -96,6 +96,10 @@ class Pieces:
         self.byte_ids, self.unknown = byte_ids, min(self.score.values(), default=0.0) - UNKNOWN_PENALTY
         self.bytes_of = {i: p.replace(MARKER, b" ") for p, (i, _) in pieces.items()}
         self.bytes_of |= {i: bytes([b]) for b, i in enumerate(byte_ids)}
+        # A character without a piece is charged once, at the first of its bytes.
+        self.charge = np.zeros(max([*self.score, *byte_ids]) + 1)
+        self.charge[[i for b, i in enumerate(byte_ids) if b & 0xC0 != 0x80]] = self.unknown
+        self.charge[list(self.score)] = list(self.score.values())
         self.known = Remembered(lambda word: np.array(
             self.best(word.replace(MARKER, b"\xff").replace(b" ", MARKER)), np.int32).tobytes())
 
@@ -130,6 +134,10 @@ class Pieces:
             return np.array([], np.int32)
         return np.frombuffer(b"".join(map(self.known.__getitem__, WORD.findall(b" " + text))), np.int32)
 
+    def log_score(self, ids: np.ndarray) -> float:
+        """The summed score of a cut that ``encode`` found."""
+        return float(self.charge[ids].sum())
+
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.bytes_of.__getitem__, ids.tolist()))[1:]
 
@@ -155,14 +163,12 @@ def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load_pieces(model_path)
-        score = np.full(max([*pieces.score, *pieces.byte_ids]) + 1, pieces.unknown)
-        score[list(pieces.score)] = list(pieces.score.values())
         for batch in batches:
             texts = batch.column(1).to_pylist()
             ids = [pieces.encode(t) for t in texts]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(map(len, ids), pa.int64()),
-                 pa.array([float(score[x].sum()) for x in ids], pa.float64()),
+                 pa.array(map(pieces.log_score, ids), pa.float64()),
                  pa.array([pieces.decode(x) == t for x, t in zip(ids, texts)], pa.bool_())],
                 [id_col, "ids", "n_pieces", "log_score", "exact"])
 
@@ -172,14 +178,13 @@ def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
 
 
 def decode_ids(encoded: DataFrame, model_path: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
-    """``encoded`` with the text of its ids in place of them."""
-    at = encoded.columns.index(ids_col)
-    rest = [c for c in encoded.columns if c != ids_col]
+    """``encoded`` with the text of its ids in place of them and of any column ``text_col``."""
+    rest = [c for c in encoded.columns if c not in (ids_col, text_col)]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load_pieces(model_path)
         for batch in batches:
-            texts = [pieces.decode(np.array(x or [], np.int32)) for x in batch.column(at).to_pylist()]
+            texts = [pieces.decode(np.array(x or [], np.int32)) for x in batch.column(ids_col).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in rest), pa.array([t.decode("utf-8", "replace") for t in texts])],
                 [*rest, text_col])
