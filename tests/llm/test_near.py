@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tidings.llm.components import components
-from tidings.llm.near import drop_near_copies, near_groups
+from tidings.llm.near import drop_near_copies, near_groups, postings_of, shingles, signature, visits
 
 
 def plain(texts, size, percent):
@@ -41,6 +41,19 @@ def test_groups_match_all_pairs(make_docs, odd_texts, size, percent, block):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got.values())
 
 
+def test_texts_with_a_common_frame_meet_few_others(spark):
+    """Made-up pages that share half of their words and are no copies: twice as many
+    pages make about twice as many visits, not four times."""
+    def visited(n):
+        frame, rows = [f"f{i}" for i in range(60)], []
+        for i in range(n):
+            signs = signature(shingles(" ".join(frame + [f"own{i}x{k}" for k in range(60)]).encode(), 3))
+            rows.append((i, 0, i % (n // 50), i, postings_of(signs).view(np.int64).tolist()))
+        return visits(spark.createDataFrame(rows, "id long, cluster long, own long, root long, postings array<long>")).count()
+    few, many = visited(1000), visited(2000)
+    assert many < 3 * few and many < 2000 * 20
+
+
 def test_filter_and_odd_rows(make_docs):
     text = " ".join(f"w{i}" for i in range(100))
     docs = make_docs([(4, text), (2, text + " end"), (9, None), (None, text), (7, "x"), (7, "x")])

@@ -15,8 +15,11 @@ linked texts form groups.
    pairs that do. Pairs above the threshold are confirmed on their full sets.
 
 A cluster of more than ``BLOCK`` texts is dealt out in blocks, which are linked inside
-and to one common text. Only texts that are then still apart from the cluster's largest
-group meet every other block.
+and to one common text. Texts of different groups that share a posting have then still
+to meet: those outside the posting's largest group visit the blocks of the others. Where
+that would be more than ``NARROW`` texts, as for pages with a common frame, only those
+that share further postings meet, up to ``DEPTH`` in all. At a similarity of 0.85 a link
+has fewer postings than that with a chance of 7e-6, at 0.8 of 5e-4.
 
 Null or blank texts have no shingles and are linked with nothing. Rows that repeat an id
 share its group; rows without an id are left out of linking.
@@ -26,6 +29,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -41,6 +45,10 @@ POSTINGS, ROWS = 24, 4
 COORDINATES = POSTINGS * ROWS
 #: Texts of a cluster that are compared in one task.
 BLOCK = 2000
+#: Texts outside a posting's largest group that may visit all the posting's blocks.
+NARROW = 16
+#: Postings that texts have to share in order to meet, where single ones are too wide.
+DEPTH = 3
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _random = np.random.default_rng(7)
@@ -72,6 +80,14 @@ def signature(found: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(32)).astype(np.uint32)
 
 
+def postings_of(signs: np.ndarray) -> np.ndarray:
+    """A hash of each ``ROWS`` coordinates with their values."""
+    postings = np.arange(POSTINGS, dtype=np.uint64)
+    for k in range(ROWS):
+        postings = mixed(postings * np.uint64(MULTIPLIER) + signs[k::ROWS])
+    return postings
+
+
 def link(sets: list[np.ndarray], percent: int, fixed: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Links (i, root) that connect exactly the texts which a chain of similar pairs
     connects. With ``fixed``, pairs of two fixed texts needn't be looked at."""
@@ -115,6 +131,32 @@ def _linked(rows: DataFrame, size: int, percent: int) -> DataFrame:
         .select("cluster", "block", "id", "text", "fixed").mapInArrow(run, "a long, b long")
 
 
+def visits(inside: DataFrame) -> DataFrame:
+    """(id, cluster, block): the other blocks where texts have to be compared.
+
+    ``inside`` (id, cluster, own, root, postings) has each text's own block and the group
+    it belongs to so far.
+    """
+    spark, found = inside.sparkSession, []
+    at = inside.select("id", "cluster", "own", "root", F.posexplode("postings").alias("last", "posting"))
+    for depth in range(1, DEPTH + 1):
+        sizes = at.groupBy("posting", "root").agg(F.count("*").alias("n")).groupBy("posting").agg(
+            F.max_by("root", "n").alias("largest"), (F.sum("n") - F.max("n")).alias("others")).where("others > 0")
+        shared = stored(spark, at.join(sizes, "posting"), "shared-postings")
+        wide = shared.where(F.col("others") > NARROW) if depth < DEPTH else shared.limit(0)
+        narrow = shared.where(F.col("others") <= NARROW) if depth < DEPTH else shared
+        homes = narrow.select("posting", F.col("own").alias("block"), F.col("root").alias("other")).distinct()
+        found.append(narrow.where("root != largest").join(homes, "posting").where("root != other and own != block")
+                     .select("id", "cluster", "block"))
+        if not wide.take(1):
+            break
+        at = wide.join(inside.select("id", "postings"), "id").select(
+            "id", "cluster", "own", "root", "last", "posting", F.posexplode("postings").alias("next", "further")) \
+            .where("next > last").select("id", "cluster", "own", "root", F.col("next").alias("last"),
+                                         F.xxhash64("posting", "further").alias("posting"))
+    return reduce(DataFrame.unionByName, found).distinct()
+
+
 def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80,
                 block: int = BLOCK) -> DataFrame:
     """Per document: the size of its shingle set, its group (the smallest id in it) and
@@ -127,10 +169,8 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             rows = []
             for text in batch.column(1).to_pylist():
                 found = shingles(text, size)
-                signs, postings = signature(found), np.arange(POSTINGS, dtype=np.uint64)
-                for k in range(ROWS):
-                    postings = mixed(postings * np.uint64(MULTIPLIER) + signs[k::ROWS])
-                rows.append((len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(), postings.view(np.int64)))
+                rows.append((len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(),
+                             postings_of(signature(found)).view(np.int64)))
             columns = list(zip(*rows)) or [()] * 3
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.binary(), pa.list_(pa.int64()))))],
@@ -147,20 +187,25 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     texts = source.join(clusters, "id").dropDuplicates(["id"])
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    everywhere = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     once = texts.withColumn("block", F.when(F.col("id") == F.col("cluster"), F.sequence(
         F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array(own))).withColumn("block", F.explode("block"))
     links = stored(spark, _linked(once.withColumn("fixed", F.lit(False)), size, percent), "links")
 
     groups = components(links)
     if clusters.where("blocks > 1").take(1):
-        inside = clusters.where("blocks > 1").join(groups.withColumnRenamed("node", "id"), "id", "left") \
-            .withColumn("root", F.coalesce("root", "id"))
-        sizes = inside.groupBy("cluster", "root").count().groupBy("cluster").agg(F.max_by("root", "count").alias("largest"))
-        apart = stored(spark, inside.join(sizes, "cluster").select("id", (F.col("root") == F.col("largest")).alias("fixed")), "apart")
-        again = texts.where("blocks > 1").join(apart, "id")
-        again = again.where("fixed").withColumn("block", own).unionByName(
-            again.where("not fixed").withColumn("block", everywhere))
+        inside = stored(spark, clusters.where("blocks > 1").join(groups.withColumnRenamed("node", "id"), "id", "left").join(
+            signed.select("id", "postings").dropDuplicates(["id"]), "id").select(
+            "id", "cluster", own.alias("own"), F.coalesce("root", "id").alias("root"), "postings"), "inside")
+        guests = stored(spark, visits(inside), "visits")
+        # A block with many guests receives them in several parts.
+        parts = guests.groupBy("cluster", "block").agg(F.ceil(F.count("*") / block).alias("parts"))
+        guests = guests.join(parts, ["cluster", "block"]).select(
+            "id", "cluster", "block", F.pmod(F.xxhash64("id", F.lit(1)), "parts").alias("part"), F.lit(False).alias("fixed"))
+        hosts = inside.withColumnRenamed("own", "block").join(parts, ["cluster", "block"]).select(
+            "id", "cluster", "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
+            F.lit(True).alias("fixed"))
+        again = hosts.unionByName(guests).withColumn("block", F.xxhash64("block", "part")).join(
+            texts.select("id", "text"), "id")
         groups = components(links.unionByName(_linked(again, size, percent)))
 
     of_first = chosen.join(groups, F.col("first") == F.col("node"), "left").select(
