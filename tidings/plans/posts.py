@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.functions import event_time
+from tidings.functions import event_time, words
+from tidings.operators.joins import join_dimension
 from tidings.operators.matching import explode_words, match_keywords
 from tidings.operators.posts import project_posts as _project, split_valid, with_reason
 from tidings.plans import inputs, reference_sql as R
@@ -44,6 +45,26 @@ def post_words(posts: DataFrame) -> DataFrame:
     return explode_words(p, "text", ["post_id", "log_partition", "log_offset"])
 
 
+def post_word_lists(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Two tables for counts of words and of the posts that have them.
+
+    The first has each row with text as ``(post_id, words, distinct)``: all its words and,
+    for a post that came only once, the distinct ones. The second has ``(post_id, word)``,
+    once each, for the posts that came more often. So only these are sorted out word by
+    word, and no task holds a pair for every word of its posts.
+    """
+    path = new_work_dir(posts.sparkSession, "repeated-posts")
+    write_table(posts.where("text is not null and id is not null").groupBy(F.col("id").alias("_id")).agg(
+        F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_id"), path)
+    texts = posts.where("text is not null").select(F.col("id").alias("post_id"), "text", "log_partition", "log_offset")
+    marked = join_dimension(texts, posts.sparkSession.read.schema("_id bigint").parquet(path), "post_id", "_id", how="left",
+                            salt_cols=["log_partition", "log_offset"])
+    once = F.col("_id").isNull() & F.col("post_id").isNotNull()
+    every = marked.select("post_id", once.alias("_once"), words("text").alias("words")).select(
+        "post_id", "words", F.when(F.col("_once"), F.array_distinct("words")).alias("distinct"))
+    return every, marked.where(~once).select("post_id", F.explode(words("text")).alias("word")).distinct()
+
+
 def explode_post_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lower-cased Unicode words of every post, one row per occurrence."""
     return post_words(inputs.posts(spark, data_dir))
