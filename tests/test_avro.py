@@ -3,16 +3,19 @@
 import json
 import struct
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tidings import schemas
 from tidings.plans.avro import STRICT_POST_AVRO, convert_messages, match_avro_messages
 from tidings.plans.matches import read_output
 from tidings.session import new_work_dir
-from tidings.sources.avro import avro_schema_of, from_bytes, to_bytes
+from tidings.sources.avro import avro_schema_of, encode_values, from_bytes, to_bytes
+from tidings.sources.avro_columns import encode_column
 from tidings.sources.wire import POST_AVRO, decode_avro, encode_avro, landed_failures, read_messages
 
 SCHEMA = '{"type":"record","name":"M","fields":[{"name":"user","type":"string"},{"name":"n","type":"long"}]}'
@@ -55,6 +58,26 @@ def test_every_type_survives(first, second):
     assert from_bytes(coded + b"\0", ALL_TYPES) is None
 
 
+KINDS = pa.struct([("i", pa.int32()), ("l", pa.int64()), ("b", pa.bool_()), ("s", pa.string()), ("x", pa.binary()),
+                   ("f", pa.float64()), ("a", pa.list_(pa.struct([("t", pa.string()), ("n", pa.list_(pa.int64()))])))])
+
+
+@given(st.lists(st.none() | st.fixed_dictionaries({
+    "i": st.none() | st.integers(-(1 << 31), (1 << 31) - 1), "l": st.none() | st.integers(-(1 << 63), (1 << 63) - 1),
+    "b": st.none() | st.booleans(), "s": st.none() | st.text(), "x": st.none() | st.binary(),
+    "f": st.none() | st.floats(allow_nan=False),
+    "a": st.none() | st.lists(st.none() | st.fixed_dictionaries({
+        "t": st.none() | st.text(), "n": st.none() | st.lists(st.none() | st.integers(-200, 200), max_size=3)}), max_size=3)})))
+def test_whole_columns_have_the_bytes_of_their_values(rows):
+    schema = json.dumps(["null", json.loads(avro_schema_of(from_arrow_type(KINDS)))])
+    column = pa.array([None, *rows], KINDS)[1:]
+    want = [to_bytes(v, schema) for v in column.to_pylist()]
+    assert encode_column(column, json.loads(schema)).to_pylist() == want
+    strict = schema.replace('"fields": [{"name": "i", "type": ["null", "int"]}', '"fields": [{"name": "i", "type": "int"}')
+    assert strict != schema
+    assert encode_values(column, strict).to_pylist() == [to_bytes(v, strict) for v in column.to_pylist()]
+
+
 def test_blocks_with_their_size_are_read():
     assert from_bytes(b"\x03\x04\x02\x04\x02\x06\x00", '{"type":"array","items":"long"}') == [1, 2, 3]
 
