@@ -3,8 +3,9 @@ import re
 import numpy as np
 import pytest
 
+from tidings.llm import near
 from tidings.llm.components import components
-from tidings.llm.near import drop_near_copies, near_groups, postings_of, shingles, signature, visits
+from tidings.llm.near import POSTINGS, drop_near_copies, near_groups, postings_of, shingles, signature, visits
 
 
 def plain(texts, size, percent):
@@ -54,6 +55,33 @@ def test_texts_with_a_common_frame_meet_few_others(spark):
     assert many < 3 * few and many < 2000 * 20
 
 
+def framed_pages(n):
+    """Made-up pages that share a long frame; page i + n / 2 is a near copy of page i."""
+    half = [" ".join([f"f{k}" for k in range(60)] + [f"own{i}x{k}" for k in range(20)]) for i in range(n // 2)]
+    return half + [text + " end" for text in half]
+
+
+def test_copies_among_texts_with_a_common_frame(make_docs):
+    texts = framed_pages(120)
+    got = {r.doc_id: r.component_id for r in near_groups(make_docs(texts), size=3, percent=85, block=40).collect()}
+    assert [got[i] for i in range(120)] == plain(texts, 3, 85)[1]
+
+
+def test_texts_that_share_wide_postings_are_listed_once_for_each(spark, monkeypatch):
+    """Not once for every two or three postings that they share."""
+    listed = []
+
+    def counted(spark, rows, name):
+        listed.append(rows.count() if name == "shared-postings" else 0)
+        return rows
+
+    monkeypatch.setattr(near, "stored", counted)
+    rows = [(i, 0, i % 3, i, postings_of(signature(shingles(text.encode(), 3))).view(np.int64).tolist())
+            for i, text in enumerate(framed_pages(600))]
+    visits(spark.createDataFrame(rows, "id long, cluster long, own long, root long, postings array<long>")).count()
+    assert 0 < sum(listed) <= POSTINGS * len(rows)
+
+
 def test_filter_and_odd_rows(make_docs):
     text = " ".join(f"w{i}" for i in range(100))
     docs = make_docs([(4, text), (2, text + " end"), (9, None), (None, text), (7, "x"), (7, "x")])

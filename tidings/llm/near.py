@@ -17,9 +17,11 @@ linked texts form groups.
 A cluster of more than ``BLOCK`` texts is dealt out in blocks, which are linked inside
 and to one common text. Texts of different groups that share a posting have then still
 to meet: those outside the posting's largest group visit the blocks of the others. Where
-that would be more than ``NARROW`` texts, as for pages with a common frame, only those
-that share further postings meet, up to ``DEPTH`` in all. At a similarity of 0.85 a link
-has fewer postings than that with a chance of 7e-6, at 0.8 of 5e-4.
+that would be more than ``NARROW`` texts, as for pages with a common frame, the texts of
+the posting are compared among themselves instead. Only where more than ``BLOCK`` are
+outside the largest group do they have to share further postings to meet, up to ``DEPTH``
+in all. At a similarity of 0.85 a link has fewer postings than that with a chance of 7e-6,
+at 0.8 of 5e-4.
 
 Null or blank texts have no shingles and are linked with nothing. Rows that repeat an id
 share its group; rows without an id are left out of linking.
@@ -131,24 +133,33 @@ def _linked(rows: DataFrame, size: int, percent: int) -> DataFrame:
         .select("cluster", "block", "id", "text", "fixed").mapInArrow(run, "a long, b long")
 
 
-def visits(inside: DataFrame) -> DataFrame:
-    """(id, cluster, block): the other blocks where texts have to be compared.
+def visits(inside: DataFrame, block: int = BLOCK) -> DataFrame:
+    """(id, cluster, block, hosted, fixed): where texts have still to be compared.
 
     ``inside`` (id, cluster, own, root, postings) has each text's own block and the group
-    it belongs to so far.
+    it belongs to so far. ``hosted`` places are blocks of other texts; at the rest, which
+    are named by a posting, only the listed texts meet.
     """
     spark, found = inside.sparkSession, []
     at = inside.select("id", "cluster", "own", "root", F.posexplode("postings").alias("last", "posting"))
     for depth in range(1, DEPTH + 1):
         sizes = at.groupBy("posting", "root").agg(F.count("*").alias("n")).groupBy("posting").agg(
-            F.max_by("root", "n").alias("largest"), (F.sum("n") - F.max("n")).alias("others")).where("others > 0")
+            F.max_by("root", "n").alias("largest"), F.sum("n").alias("texts"),
+            (F.sum("n") - F.max("n")).alias("others")).where("others > 0")
         shared = stored(spark, at.join(sizes, "posting"), "shared-postings")
-        wide = shared.where(F.col("others") > NARROW) if depth < DEPTH else shared.limit(0)
-        narrow = shared.where(F.col("others") <= NARROW) if depth < DEPTH else shared
+        crowded = F.col("others") > block
+        narrow = shared.where((F.col("others") <= NARROW) | crowded if depth == DEPTH else F.col("others") <= NARROW)
         homes = narrow.select("posting", F.col("own").alias("block"), F.col("root").alias("other")).distinct()
         found.append(narrow.where("root != largest").join(homes, "posting").where("root != other and own != block")
-                     .select("id", "cluster", "block"))
-        if not wide.take(1):
+                     .select("id", "cluster", "block", F.lit(True).alias("hosted"), F.lit(False).alias("fixed")))
+        # The largest group is dealt out in parts, and the others meet each of them.
+        parts, fixed = F.ceil(F.col("texts") / block), F.col("root") == F.col("largest")
+        found.append(shared.where((F.col("others") > NARROW) & ~crowded).select(
+            "id", F.col("posting").alias("cluster"), F.explode(F.when(fixed, F.array(F.pmod(F.xxhash64("id"), parts)))
+                                                               .otherwise(F.sequence(F.lit(0).cast("long"), parts - 1)))
+            .alias("block"), F.lit(False).alias("hosted"), fixed.alias("fixed")))
+        wide = shared.where(crowded)
+        if depth == DEPTH or not wide.take(1):
             break
         at = wide.join(inside.select("id", "postings"), "id").select(
             "id", "cluster", "own", "root", "last", "posting", F.posexplode("postings").alias("next", "further")) \
@@ -196,7 +207,8 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         inside = stored(spark, clusters.where("blocks > 1").join(groups.withColumnRenamed("node", "id"), "id", "left").join(
             signed.select("id", "postings").dropDuplicates(["id"]), "id").select(
             "id", "cluster", own.alias("own"), F.coalesce("root", "id").alias("root"), "postings"), "inside")
-        guests = stored(spark, visits(inside), "visits")
+        places = stored(spark, visits(inside, block), "visits")
+        guests = places.where("hosted")
         # A block with many guests receives them in several parts.
         parts = guests.groupBy("cluster", "block").agg(F.ceil(F.count("*") / block).alias("parts"))
         guests = guests.join(parts, ["cluster", "block"]).select(
@@ -204,7 +216,8 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         hosts = inside.withColumnRenamed("own", "block").join(parts, ["cluster", "block"]).select(
             "id", "cluster", "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
             F.lit(True).alias("fixed"))
-        again = hosts.unionByName(guests).withColumn("block", F.xxhash64("block", "part")).join(
+        meetings = places.where("not hosted").select("id", "cluster", "block", F.lit(0).cast("long").alias("part"), "fixed")
+        again = hosts.unionByName(guests).unionByName(meetings).withColumn("block", F.xxhash64("block", "part")).join(
             texts.select("id", "text"), "id")
         groups = components(links.unionByName(_linked(again, size, percent)))
 
