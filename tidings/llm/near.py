@@ -30,7 +30,7 @@ share its group; rows without an id are left out of linking.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import groupby
 
@@ -90,10 +90,35 @@ def postings_of(signs: np.ndarray) -> np.ndarray:
     return postings
 
 
+def _similar_to(sets: list[np.ndarray], percent: int) -> Callable[[int, np.ndarray], np.ndarray]:
+    """A function that gives those of some sets which are similar to the set ``i``."""
+    sizes = np.array([len(s) for s in sets])
+    ends = np.cumsum(sizes)
+    members = np.unique(np.concatenate(sets), return_inverse=True)[1].astype(np.int32)
+    marked = np.zeros(len(members) + 1, bool)
+
+    def similar(i: int, others: np.ndarray) -> np.ndarray:
+        own = members[ends[i] - sizes[i]:ends[i]]
+        marked[own] = True
+        found = [others[:0]]
+        # About a million members at a time.
+        for part in np.split(others, np.flatnonzero(np.diff(np.cumsum(sizes[others]) >> 20)) + 1):
+            to = np.cumsum(sizes[part])
+            at = np.repeat(ends[part] - to, sizes[part]) + np.arange(sizes[part].sum())
+            common = np.concatenate([[0], np.cumsum(marked[members[at]])])
+            both = common[to] - common[to - sizes[part]]
+            found.append(part[100 * both >= percent * (sizes[i] + sizes[part] - both)])
+        marked[own] = False
+        return np.concatenate(found)
+
+    return similar
+
+
 def link(sets: list[np.ndarray], percent: int, fixed: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Links (i, root) that connect exactly the texts which a chain of similar pairs
     connects. With ``fixed``, pairs of two fixed texts needn't be looked at."""
     signs = np.array([signature(s) for s in sets])
+    similar = _similar_to(sets, percent)
     least = int(COORDINATES * (percent / 100 - 0.25))
     first = COORDINATES - least + 1
     rest, links = np.arange(len(sets)), []
@@ -106,11 +131,7 @@ def link(sets: list[np.ndarray], percent: int, fixed: np.ndarray | None = None)
             agree = (signs[near, :first] == signs[i, :first]).sum(1)
             near, agree = near[agree > 0], agree[agree > 0]
             near = near[agree + (signs[near, first:] == signs[i, first:]).sum(1) >= least]
-            found = []
-            for j in near:
-                both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                if 100 * both >= percent * (len(sets[i]) + len(sets[j]) - both):
-                    found.append(j)
+            found = similar(i, near).tolist()
             links += [(j, root) for j in found]
             todo += found
             rest = rest[~np.isin(rest, found)]
