@@ -210,8 +210,8 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     signed = stored(spark, source.mapInArrow(sign, "id long, n long, digest binary, postings array<long>"), "signatures")
     alike = signed.where("n > 0 and id is not null")
-    chosen = alike.groupBy("digest").agg(F.min("id").alias("first"))
-    posted = alike.join(chosen, "digest").where("id = first").select("id", F.explode("postings").alias("posting")).distinct()
+    posted = alike.groupBy("digest").agg(F.min(F.struct("id", "postings")).alias("first")).select(
+        "first.id", F.explode("first.postings").alias("posting"))
     heads = posted.groupBy("posting").agg(F.min("id").alias("head"), F.count("*").alias("n")).where("n > 1")
     clusters = components(posted.join(heads, "posting").select(F.col("id").alias("a"), F.col("head").alias("b")))
     clusters = stored(spark, clusters.join(clusters.groupBy("root").count(), "root").select(
@@ -242,7 +242,7 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             texts.select("id", "text"), "id")
         groups = components(links.unionByName(_linked(again, size, percent)))
 
-    of_first = chosen.join(groups, F.col("first") == F.col("node"), "left").select(
+    of_first = alike.groupBy("digest").agg(F.min("id").alias("first")).join(groups, F.col("first") == F.col("node"), "left").select(
         "digest", F.coalesce("root", "first").alias("group"))
     return signed.join(of_first, "digest", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
